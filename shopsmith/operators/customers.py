@@ -14,12 +14,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsmith.functions.money import zero_total
+
 from shopsmith.functions.bands import customer_type, region_of, spending_band
 from shopsmith.functions.dates import AsOf, age_group, as_of_date, exact_age
 from shopsmith.functions.text import proper_case
 from shopsmith.operators.quantiles import values_at_ranks
 
-ZERO = F.lit(Decimal("0")).cast("decimal(28,2)")
 
 
 def customer_clean(info: DataFrame, partner: DataFrame, as_of: AsOf = None) -> DataFrame:
@@ -128,7 +129,7 @@ def age_group_spending(clean: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers, buyers, orders, revenue and revenue per buyer per age group."""
     stats = partner_order_stats(orders)
     j = clean.select("partner_id", "age_group").join(stats, "partner_id", "left")
-    revenue = F.coalesce(F.sum("monetary"), ZERO).cast("decimal(28,2)")
+    revenue = F.coalesce(F.sum("monetary"), zero_total()).cast("decimal(28,2)")
     buyers = F.count("order_frequency")
     return j.groupBy("age_group").agg(
         F.count("*").alias("customers"),
@@ -208,7 +209,7 @@ def concentration_at(monetary: DataFrame, cuts: tuple[float, ...], thresholds: D
                 F.lit(float(c)).alias("cut"),
                 t.cast("decimal(28,2)").alias("threshold"),
                 F.col(f"customers{i}").alias("customers"),
-                F.coalesce(F.col(f"revenue{i}"), ZERO).cast("decimal(28,2)").alias("revenue"),
+                F.coalesce(F.col(f"revenue{i}"), zero_total()).cast("decimal(28,2)").alias("revenue"),
                 F.try_divide(F.col(f"revenue{i}").cast("double"), F.col("total").cast("double")).alias(
                     "revenue_share"
                 ),

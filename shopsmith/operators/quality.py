@@ -8,10 +8,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopsmith.functions.money import zero_total
+
 from shopsmith.functions.dates import AsOf, is_birthday_outlier, month_start
 from shopsmith.functions.text import normalize_email, proper_case
 
-ZERO = F.lit(Decimal("0")).cast("decimal(28,2)")
 SHIPPING_FEE = Decimal("30000")
 
 
@@ -93,7 +94,7 @@ def order_line_mismatch(orders: DataFrame, lines: DataFrame) -> DataFrame:
     shipping fee."""
     per = lines.groupBy("order_id").agg(F.sum("total").alias("_sum"), F.count("*").alias("_n"))
     j = orders.where(F.col("total").isNotNull()).select("order_id", "total").join(per, "order_id", "left")
-    line_total = F.coalesce(F.col("_sum"), ZERO)
+    line_total = F.coalesce(F.col("_sum"), zero_total())
     diff = F.col("total") - F.col("line_total")
     return (
         j.withColumn("line_total", line_total)
@@ -109,13 +110,13 @@ def late_arrival_report(raw_orders: DataFrame, late_hours: float = 168.0) -> Dat
     """Per month of order: orders, late first arrivals, the longest delay and
     the rows received beyond each order's first.
 
-    Copies of an order agree in every column but ``loaded_at``, so one hash
-    aggregate per order id gives the first arrival and the copy count.
+    One hash aggregate per order id gives the first arrival (its own
+    create_date, taken with ``min_by``) and the copy count.
     """
     per = raw_orders.groupBy("order_id").agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded"),
-        F.max("create_date").alias("create_date"),
+        F.min_by("create_date", "loaded_at").alias("create_date"),
     )
     delay = F.timestamp_diff("MICROSECOND", F.col("create_date"), F.col("first_loaded")).cast("double") / F.lit(3.6e9)
     return (

@@ -12,11 +12,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopsmith.functions.money import zero_total
+
 from shopsmith.functions.bands import region_of, spending_band
 from shopsmith.functions.dates import month_start
 from shopsmith.functions.text import category_key
 
-ZERO = F.lit(Decimal("0")).cast("decimal(28,2)")
 
 
 def _dated(orders: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def product_month_revenue(lines: DataFrame, orders: DataFrame, product: DataFram
         product.select("product_id"), "product_id", "left_semi"
     )
     return j.groupBy("product_id", month_start(F.col("create_date")).alias("period")).agg(
-        F.coalesce(F.sum("total"), ZERO).alias("revenue")
+        F.coalesce(F.sum("total"), zero_total()).alias("revenue")
     )
 
 
