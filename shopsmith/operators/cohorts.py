@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopsmith.functions.dates import month_start
 from shopsmith.operators.quantiles import values_at_ranks
+from shopsmith.sources.checkpoints import materialize
 
 
 def _known_dated(orders: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
     and ranked without gathering all values in one task.
     """
     known = orders.where(F.col("partner_id").isNotNull())
-    counts = known.groupBy("partner_id").agg(F.count("*").alias("n"))
+    counts = materialize(known.groupBy("partner_id").agg(F.count("*").alias("n")))
     rate = counts.agg(
         F.count("*").alias("buyers"),
         F.count_if(F.col("n") >= 2).alias("repeat_buyers"),
@@ -85,11 +86,13 @@ def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
             / F.lit(86400e6)
         ).alias("days"),
     ).where(F.col("k") == 2)
+    gaps = materialize(gaps)
     mid = values_at_ranks(
         gaps,
         "days",
         [0.5, 0.5],
         [lambda n: F.floor((n + 1) / 2).cast("long"), lambda n: (F.floor(n / 2) + 1).cast("long")],
     )
-    median = mid.select(((F.col("v0") + F.col("v1")) / 2).alias("m")).scalar()
-    return rate.select("buyers", "repeat_buyers", "repeat_rate", median.alias("median_days_to_second"))
+    _, (a, b) = mid
+    median = None if a is None else (a + b) / 2
+    return rate.select("buyers", "repeat_buyers", "repeat_rate", F.lit(median).cast("double").alias("median_days_to_second"))

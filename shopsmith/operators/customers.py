@@ -20,6 +20,7 @@ from shopsmith.functions.bands import customer_type, region_of, spending_band
 from shopsmith.functions.dates import AsOf, age_group, as_of_date, exact_age
 from shopsmith.functions.text import proper_case
 from shopsmith.operators.quantiles import values_at_ranks
+from shopsmith.sources.checkpoints import materialize
 
 
 
@@ -185,44 +186,35 @@ def top_customers(orders: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-def concentration_at(monetary: DataFrame, cuts: tuple[float, ...], thresholds: DataFrame) -> DataFrame:
-    """Customers, revenue and share at or above each cut's threshold.
-
-    ``thresholds`` is one row with columns v0, v1, ... (one per cut)."""
-    total = F.sum("monetary")
-    parts = []
-    for i, c in enumerate(cuts):
-        t = thresholds.select(F.col(f"v{i}")).scalar()
-        above = F.col("monetary") >= t
-        parts.append(
-            [
-                F.count_if(above).alias(f"customers{i}"),
-                F.sum(F.when(above, F.col("monetary"))).alias(f"revenue{i}"),
-            ]
-        )
-    agg = monetary.agg(total.alias("total"), *[x for p in parts for x in p])
-    rows = []
-    for i, c in enumerate(cuts):
-        t = thresholds.select(F.col(f"v{i}")).scalar()
-        rows.append(
-            F.struct(
-                F.lit(float(c)).alias("cut"),
-                t.cast("decimal(28,2)").alias("threshold"),
-                F.col(f"customers{i}").alias("customers"),
-                F.coalesce(F.col(f"revenue{i}"), zero_total()).cast("decimal(28,2)").alias("revenue"),
-                F.try_divide(F.col(f"revenue{i}").cast("double"), F.col("total").cast("double")).alias(
-                    "revenue_share"
-                ),
-            )
+def concentration_at(monetary: DataFrame, cuts: tuple[float, ...], thresholds: list) -> DataFrame:
+    """Customers, revenue and share at or above each cut's threshold, from
+    one pass over the per-partner totals."""
+    m = F.col("monetary")
+    agg = monetary.agg(
+        F.sum("monetary").alias("total"),
+        *[x for i, t in enumerate(thresholds) for x in (
+            F.count_if(m >= F.lit(t)).alias(f"customers{i}"),
+            F.sum(F.when(m >= F.lit(t), m)).alias(f"revenue{i}"),
+        )],
+    )
+    rows = [
+        F.struct(
+            F.lit(float(c)).alias("cut"),
+            F.lit(t).cast("decimal(28,2)").alias("threshold"),
+            F.col(f"customers{i}").alias("customers"),
+            F.coalesce(F.col(f"revenue{i}"), zero_total()).cast("decimal(28,2)").alias("revenue"),
+            F.try_divide(F.col(f"revenue{i}").cast("double"), F.col("total").cast("double")).alias("revenue_share"),
         )
+        for i, (c, t) in enumerate(zip(cuts, thresholds))
+    ]
     return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 def customer_concentration(orders: DataFrame, cuts: tuple[float, ...] = (0.8, 0.9, 0.99)) -> DataFrame:
     """Share of revenue from partners at or above each spending percentile;
     the threshold is the exact value at rank ceil(cut * n)."""
-    monetary = _known_monetary(orders)
-    thresholds = values_at_ranks(monetary, "monetary", cuts)
+    monetary = materialize(_known_monetary(orders))
+    _, thresholds = values_at_ranks(monetary, "monetary", cuts)
     return concentration_at(monetary, cuts, thresholds)
 
 
@@ -237,16 +229,12 @@ def rfm_measures(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
     )
 
 
-def score_rfm(measures: DataFrame, cuts: dict[str, DataFrame]) -> DataFrame:
-    """Quintile scores from cut rows (columns v0..v3 per measure): 1 + the
-    number of cuts strictly below the value; recency is reversed; NULL scores 1."""
+def score_rfm(measures: DataFrame, cuts: dict[str, list]) -> DataFrame:
+    """Quintile scores from the four cuts of each measure: 1 + the number of
+    cuts strictly below the value; recency is reversed; NULL scores 1."""
 
     def score(measure: str):
-        row = cuts[measure]
-        below = sum(
-            F.when(F.col(measure) > row.select(F.col(f"v{i}")).scalar(), 1).otherwise(0)
-            for i in range(len(RFM_FRACTIONS))
-        )
+        below = sum(F.when(F.col(measure) > F.lit(c), 1).otherwise(0) for c in cuts[measure])
         return F.lit(1) + below
 
     r = F.when(F.col("recency_days").isNull(), 1).otherwise(6 - score("recency_days"))
@@ -263,6 +251,6 @@ def score_rfm(measures: DataFrame, cuts: dict[str, DataFrame]) -> DataFrame:
 def rfm_segments(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
     """Recency, frequency and monetary quintile scores for every known buyer,
     with exact cuts (smallest value with at least p of values at or below)."""
-    measures = rfm_measures(orders, as_of)
-    cuts = {m: values_at_ranks(measures, m, RFM_FRACTIONS) for m in ("recency_days", "frequency", "monetary")}
+    measures = materialize(rfm_measures(orders, as_of))
+    cuts = {m: values_at_ranks(measures, m, RFM_FRACTIONS)[1] for m in ("recency_days", "frequency", "monetary")}
     return score_rfm(measures, cuts)

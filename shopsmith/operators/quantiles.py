@@ -36,32 +36,37 @@ def values_at_ranks(
     column: str,
     fractions: Sequence[float],
     ranks: Sequence[Callable[[Column], Column]] | None = None,
-) -> DataFrame:
+) -> tuple[int, list]:
     """Exact values at given ranks of the non-NULL values of ``column``.
 
     ``fractions[i]`` is where rank i roughly falls (used to bracket it) and
     ``ranks[i]`` maps the count n to the exact 1-based rank (default:
-    ``rank_at_fraction``). Returns one row with columns ``n`` and ``v0``,
-    ``v1``, ...; the values are NULL when there are no values.
+    ``rank_at_fraction``). Returns ``(n, [value per rank])``; the values are
+    None when there are no values. Three distributed passes over ``values``
+    produce one small summary row each; only those summaries reach the
+    driver.
     """
     if ranks is None:
         ranks = [rank_at_fraction(p) for p in fractions]
-    x = F.col(column)
-    vals = values.select(x.alias("x")).where(F.col("x").isNotNull())
+    k = len(fractions)
+    vals = values.select(F.col(column).alias("x")).where(F.col("x").isNotNull())
     lows = [max(0.0, p - _MARGIN) for p in fractions]
     highs = [min(1.0, p + _MARGIN) for p in fractions]
     stats = vals.agg(
         F.count("*").alias("n"),
         F.percentile_approx("x", lows, ACCURACY).alias("lo"),
         F.percentile_approx("x", highs, ACCURACY).alias("hi"),
-    )
-    n = stats.select("n").scalar()
-    lo = [stats.select(F.col("lo")[i]).scalar() for i in range(len(fractions))]
-    hi = [stats.select(F.col("hi")[i]).scalar() for i in range(len(fractions))]
-    # Values strictly below each bracket, counted in one pass.
-    below = vals.agg(*[F.count_if(F.col("x") < lo[i]).alias(f"b{i}") for i in range(len(fractions))])
-    # Distinct values inside any bracket, tagged with the brackets they serve.
-    inside = [F.col("x").between(lo[i], hi[i]) for i in range(len(fractions))]
+        *[ranks[i](F.count("*")).alias(f"r{i}") for i in range(k)],
+    ).first()
+    n = stats["n"]
+    if n == 0:
+        return 0, [None] * k
+    lo, hi = stats["lo"], stats["hi"]
+    x = F.col("x")
+    inside = [x.between(F.lit(lo[i]), F.lit(hi[i])) for i in range(k)]
+    # Values strictly below each bracket, and the distinct values inside any
+    # bracket with their counts (ties collapse to one row).
+    below = vals.agg(*[F.count_if(x < F.lit(lo[i])).alias(f"b{i}") for i in range(k)]).first()
     any_inside = inside[0]
     for cond in inside[1:]:
         any_inside = any_inside | cond
@@ -69,18 +74,20 @@ def values_at_ranks(
         vals.where(any_inside)
         .groupBy("x")
         .agg(F.count("*").alias("c"))
-        .withColumn("i", F.explode(F.array(*[F.when(inside[i], F.lit(i)) for i in range(len(fractions))])))
+        .withColumn("i", F.explode(F.array(*[F.when(inside[i], F.lit(i)) for i in range(k)])))
         .where(F.col("i").isNotNull())
     )
+    target = F.element_at(F.array(*[F.lit(stats[f"r{i}"] - below[f"b{i}"]) for i in range(k)]), F.col("i") + 1)
     running = Window.partitionBy("i").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    target = F.element_at(
-        F.array(*[ranks[i](n) - below.select(f"b{i}").scalar() for i in range(len(fractions))]), F.col("i") + 1
-    )
     picked = (
         band.withColumn("cum", F.sum("c").over(running))
         .where(F.col("cum") >= target)
         .groupBy("i")
         .agg(F.min("x").alias("v"))
+        .collect()
     )
-    row = picked.agg(*[F.max(F.when(F.col("i") == i, F.col("v"))).alias(f"v{i}") for i in range(len(fractions))])
-    return row.select(n.alias("n"), *[F.col(f"v{i}") for i in range(len(fractions))])
+    found = {r["i"]: r["v"] for r in picked}
+    missing = [i for i in range(k) if i not in found]
+    if missing:
+        raise RuntimeError(f"quantile bracket missed ranks {missing}; raise ACCURACY")
+    return n, [found[i] for i in range(k)]

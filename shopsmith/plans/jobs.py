@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shopsmith.functions.dates import AsOf
 from shopsmith.operators import (
     address,
+    approx,
     cohorts,
     corrections,
     customers,
@@ -350,3 +351,26 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.repeat_purchase_rate(Shop(spark, tables_dir).orders)
+
+
+# Approximate answers
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(Shop(spark, tables_dir).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(sales.with_region(Shop(spark, tables_dir).clean_orders))
+
+
+def approx_rfm_segments(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return approx.approx_rfm_segments(Shop(spark, tables_dir).orders, as_of)
+
+
+def approx_customer_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_customer_concentration(Shop(spark, tables_dir).orders)
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_products(Shop(spark, tables_dir).lines)
