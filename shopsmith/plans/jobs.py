@@ -21,6 +21,7 @@ from shopsmith.operators import (
     corrections,
     customers,
     demographics,
+    models,
     quality,
     sales,
     text_cleaning,
@@ -374,3 +375,18 @@ def approx_customer_concentration(spark: SparkSession, tables_dir: str) -> DataF
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_top_products(Shop(spark, tables_dir).lines)
+
+
+# Models
+
+
+def rfm_cluster_segments(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return models.rfm_cluster_segments(Shop(spark, tables_dir).orders, as_of)
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return models.churn_propensity(Shop(spark, tables_dir).orders, as_of)
+
+
+def sales_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return models.sales_forecast(Shop(spark, tables_dir).orders, as_of)
