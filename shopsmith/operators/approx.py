@@ -16,7 +16,7 @@ from shopsmith.operators.customers import _known_monetary, concentration_at, rfm
 from shopsmith.sources.checkpoints import materialize
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.005
+DISTINCT_RSD = 0.01
 # Accuracy of the quantile summaries: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 1000
 
