@@ -52,19 +52,28 @@ RELATIONS = (
 def validate_relationships(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFrame:
     """Child rows, NULL keys and dangling keys along each relationship.
 
-    Parent keys are made distinct first; the child side joins them with a
-    match flag, so every child row is counted once and NULL keys never match.
+    Child keys are counted first (one row per distinct key, so a hot key or
+    the NULL key is a single row before any shuffle), then matched against
+    the distinct parent keys. NULL keys never match.
     """
     parts = []
     for name, child, ckey, parent, pkey in relations:
         keys = tables[parent].select(F.col(pkey).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        j = tables[child].select(F.col(ckey).alias("_k")).join(keys, "_k", "left")
+        counted = tables[child].groupBy(F.col(ckey).alias("_k")).agg(F.count("*").alias("_n"))
+        j = counted.join(keys, "_k", "left")
         parts.append(
             j.agg(
-                F.count("*").alias("child_rows"),
-                F.count_if(F.col("_k").isNull()).alias("null_keys"),
-                F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
-            ).select(F.lit(name).alias("relation"), "child_rows", "null_keys", "orphan_rows")
+                F.sum("_n").alias("child_rows"),
+                F.sum(F.when(F.col("_k").isNull(), F.col("_n")).otherwise(0)).alias("null_keys"),
+                F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n")).otherwise(0)).alias(
+                    "orphan_rows"
+                ),
+            ).select(
+                F.lit(name).alias("relation"),
+                F.coalesce("child_rows", F.lit(0)).cast("long").alias("child_rows"),
+                F.coalesce("null_keys", F.lit(0)).cast("long").alias("null_keys"),
+                F.coalesce("orphan_rows", F.lit(0)).cast("long").alias("orphan_rows"),
+            )
         )
     out = parts[0]
     for p in parts[1:]:
