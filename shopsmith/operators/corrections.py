@@ -83,3 +83,14 @@ def apply_fixes(table_df: DataFrame, winners: DataFrame, table: str) -> DataFram
     return joined.withColumns(
         {f: F.when(F.col(f"_fix_{f}.set"), F.col(f"_fix_{f}.v")).otherwise(F.col(f)) for f in fields}
     ).select(*table_df.columns)
+
+
+def apply_corrections(df: DataFrame, key: str, column: str, corrections: DataFrame) -> DataFrame:
+    """Overwrite ``column`` for the keys listed in ``corrections`` (columns
+    ``key`` and ``value``, one row per key); unknown keys change nothing."""
+    fix = corrections.select(F.col("key").alias(key), F.col("value").alias("_value"), F.lit(True).alias("_fixed"))
+    return (
+        df.join(fix, key, "left")
+        .withColumn(column, F.when(F.col("_fixed"), F.col("_value")).otherwise(F.col(column)))
+        .select(*df.columns)
+    )

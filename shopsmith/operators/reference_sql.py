@@ -165,16 +165,16 @@ def score(measure: str) -> str:
     ) + ")"
 
 
-SQL: dict[str, str] = {
-    "table_profile": """
+TABLE_PROFILE_SQL = """
 SELECT * FROM (
   SELECT 'order_detail' AS table_name, (SELECT count(*) FROM order_detail) AS row_count, 4 AS column_count UNION ALL
   SELECT 'partner', (SELECT count(*) FROM partner), 3 UNION ALL
   SELECT 'partner_info', (SELECT count(*) FROM partner_info), 8 UNION ALL
   SELECT 'product', (SELECT count(*) FROM product), 3 UNION ALL
   SELECT 'record_fixes', (SELECT count(*) FROM record_fixes), 6 UNION ALL
-  SELECT 'shop_order', (SELECT count(*) FROM shop_order), 7) ORDER BY table_name""",
-    "validate_relationships": """
+  SELECT 'shop_order', (SELECT count(*) FROM shop_order), 7) ORDER BY table_name"""
+
+VALIDATE_RELATIONSHIPS_SQL = """
 SELECT 'partner_info.partner_id -> partner' AS relation, count(*) AS child_rows,
        count(*) FILTER (WHERE partner_id IS NULL) AS null_keys,
        count(*) FILTER (WHERE partner_id IS NOT NULL AND partner_id NOT IN (SELECT partner_id FROM partner WHERE partner_id IS NOT NULL)) AS orphan_rows
@@ -190,11 +190,15 @@ FROM order_detail
 UNION ALL
 SELECT 'order_detail.product_id -> product', count(*), count(*) FILTER (WHERE product_id IS NULL),
        count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM product WHERE product_id IS NOT NULL))
-FROM order_detail""",
-    "dedupe_shop_orders": f"WITH {ORDERS} SELECT * FROM o",
-    "dedupe_order_details": f"WITH {LINES} SELECT * FROM l",
-    "dedupe_partner_info": f"WITH {INFO} SELECT * FROM pi",
-    "partner_quality_summary": f"""WITH {INFO}
+FROM order_detail"""
+
+DEDUPE_SHOP_ORDERS_SQL = f"WITH {ORDERS} SELECT * FROM o"
+
+DEDUPE_ORDER_DETAILS_SQL = f"WITH {LINES} SELECT * FROM l"
+
+DEDUPE_PARTNER_INFO_SQL = f"WITH {INFO} SELECT * FROM pi"
+
+PARTNER_QUALITY_SUMMARY_SQL = f"""WITH {INFO}
 SELECT count(*) AS partners, count(*) FILTER (WHERE birthday IS NULL) AS birthday_null,
        count(*) FILTER (WHERE {outlier('birthday')}) AS birthday_outliers,
        count(*) FILTER (WHERE gender IS NULL) AS gender_null,
@@ -204,27 +208,38 @@ SELECT count(*) AS partners, count(*) FILTER (WHERE birthday IS NULL) AS birthda
        count(*) FILTER (WHERE email IS NOT NULL AND trim(email, ' ') IS DISTINCT FROM {norm_email('email')}) AS email_audit,
        count(*) FILTER (WHERE ward_commune IS NULL) AS ward_null,
        count(*) FILTER (WHERE province_city IS NULL) AS province_null
-FROM pi""",
-    "birthday_outliers": f"""WITH {INFO}
-SELECT partner_id, birthday, {year_diff('birthday')} AS age_years FROM pi WHERE {outlier('birthday')}""",
-    "partner_age": f"""WITH {INFO}, b AS (SELECT partner_id, CASE WHEN {outlier('birthday')} THEN NULL ELSE birthday END AS birthday FROM pi)
-SELECT partner_id, birthday, {exact_age('birthday')} AS age FROM b""",
-    "average_age": f"""WITH {INFO}, b AS (SELECT CASE WHEN {outlier('birthday')} THEN NULL ELSE birthday END AS birthday FROM pi)
-SELECT avg({exact_age('birthday')}) AS avg_age, CAST(trunc(avg({exact_age('birthday')})) AS INTEGER) AS avg_age_int FROM b""",
-    "impute_age": f"""WITH {INFO}, b AS (SELECT partner_id, CASE WHEN {outlier('birthday')} THEN NULL ELSE birthday END AS birthday FROM pi),
+FROM pi"""
+
+BIRTHDAY_OUTLIERS_SQL = f"""WITH {INFO}
+SELECT partner_id, birthday, {year_diff('birthday')} AS age_years FROM pi WHERE {outlier('birthday')}"""
+
+PARTNER_AGE_SQL = f"""WITH {INFO}, b AS (SELECT partner_id, CASE WHEN {outlier('birthday')} THEN NULL ELSE birthday END AS birthday FROM pi)
+SELECT partner_id, birthday, {exact_age('birthday')} AS age FROM b"""
+
+AVERAGE_AGE_SQL = f"""WITH {INFO}, b AS (SELECT CASE WHEN {outlier('birthday')} THEN NULL ELSE birthday END AS birthday FROM pi)
+SELECT avg({exact_age('birthday')}) AS avg_age, CAST(trunc(avg({exact_age('birthday')})) AS INTEGER) AS avg_age_int FROM b"""
+
+IMPUTE_AGE_SQL = f"""WITH {INFO}, b AS (SELECT partner_id, CASE WHEN {outlier('birthday')} THEN NULL ELSE birthday END AS birthday FROM pi),
 a AS (SELECT partner_id, birthday, {exact_age('birthday')} AS age FROM b)
-SELECT partner_id, birthday, coalesce(age, (SELECT CAST(trunc(avg(age)) AS INTEGER) FROM a)) AS age FROM a""",
-    "gender_violations": f"WITH {INFO} SELECT partner_id, gender FROM pi WHERE gender IS NOT NULL AND gender NOT IN (0, 1)",
-    "gender_mode": f"""WITH {INFO}
-SELECT (SELECT gender FROM pi WHERE gender IN (0, 1) GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1) AS mode_gender""",
-    "impute_gender": f"""WITH {INFO}, m AS (SELECT gender FROM pi WHERE gender IN (0, 1) GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1)
-SELECT partner_id, CASE WHEN gender IN (0, 1) THEN gender ELSE (SELECT gender FROM m) END AS gender FROM pi""",
-    "preferred_address": f"WITH {ORDERS}, {PREFERRED} SELECT * FROM pref",
-    "backfill_address": f"""WITH {ORDERS}, {INFO}, {PREFERRED}
+SELECT partner_id, birthday, coalesce(age, (SELECT CAST(trunc(avg(age)) AS INTEGER) FROM a)) AS age FROM a"""
+
+GENDER_VIOLATIONS_SQL = f"WITH {INFO} SELECT partner_id, gender FROM pi WHERE gender IS NOT NULL AND gender NOT IN (0, 1)"
+
+GENDER_MODE_SQL = f"""WITH {INFO}
+SELECT (SELECT gender FROM pi WHERE gender IN (0, 1) GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1) AS mode_gender"""
+
+IMPUTE_GENDER_SQL = f"""WITH {INFO}, m AS (SELECT gender FROM pi WHERE gender IN (0, 1) GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1)
+SELECT partner_id, CASE WHEN gender IN (0, 1) THEN gender ELSE (SELECT gender FROM m) END AS gender FROM pi"""
+
+PREFERRED_ADDRESS_SQL = f"WITH {ORDERS}, {PREFERRED} SELECT * FROM pref"
+
+BACKFILL_ADDRESS_SQL = f"""WITH {ORDERS}, {INFO}, {PREFERRED}
 SELECT pi.partner_id, coalesce(pi.ward_commune, pref.ward) AS ward_commune, coalesce(pi.province_city, pref.city) AS province_city
-FROM pi LEFT JOIN pref ON pref.partner_id = pi.partner_id""",
-    "clean_shipping_address": f"WITH {ORDERS}, {CLEAN_ORDERS} SELECT order_id, shipping_ward_commune, shipping_province_city FROM co",
-    "canonical_ward": f"""WITH {ORDERS}, {CLEAN_ORDERS},
+FROM pi LEFT JOIN pref ON pref.partner_id = pi.partner_id"""
+
+CLEAN_SHIPPING_ADDRESS_SQL = f"WITH {ORDERS}, {CLEAN_ORDERS} SELECT order_id, shipping_ward_commune, shipping_province_city FROM co"
+
+CANONICAL_WARD_SQL = f"""WITH {ORDERS}, {CLEAN_ORDERS},
 k AS (SELECT order_id, shipping_ward_commune AS w,
              trim(replace(replace(replace(lower(shipping_ward_commune), 'phường ', ''), 'xã ', ''), 'thị trấn ', ''), ' ') AS key
       FROM co),
@@ -232,27 +247,36 @@ d AS (SELECT key, min(trim(w, ' ')) AS display FROM k
       WHERE starts_with(lower(trim(w, ' ')), 'phường ') OR starts_with(lower(trim(w, ' ')), 'xã ')
          OR starts_with(lower(trim(w, ' ')), 'thị trấn ')
       GROUP BY key)
-SELECT order_id, w AS current_ward, coalesce(d.display, w) AS new_ward FROM k LEFT JOIN d USING (key)""",
-    "order_region": f"WITH {ORDERS}, {CLEAN_ORDERS} SELECT order_id, {region('shipping_province_city')} AS region FROM co",
-    "name_case_audit": f"""WITH {INFO}
+SELECT order_id, w AS current_ward, coalesce(d.display, w) AS new_ward FROM k LEFT JOIN d USING (key)"""
+
+ORDER_REGION_SQL = f"WITH {ORDERS}, {CLEAN_ORDERS} SELECT order_id, {region('shipping_province_city')} AS region FROM co"
+
+NAME_CASE_AUDIT_SQL = f"""WITH {INFO}
 SELECT partner_id, partner_name AS original_name, {proper('partner_name')} AS proper_name FROM pi
-WHERE partner_name IS NOT NULL AND trim(partner_name, ' ') <> {proper('partner_name')}""",
-    "clean_names": f"""WITH {INFO}
+WHERE partner_name IS NOT NULL AND trim(partner_name, ' ') <> {proper('partner_name')}"""
+
+CLEAN_NAMES_SQL = f"""WITH {INFO}
 SELECT partner_id, CASE WHEN partner_name IS NOT NULL AND trim(partner_name, ' ') <> {proper('partner_name')}
-                        THEN {proper('partner_name')} ELSE partner_name END AS partner_name FROM pi""",
-    "clean_whitespace": f"""WITH {INFO}
-SELECT partner_id, trim(replace(replace(partner_name, chr(9), ' '), '  ', ' '), ' ') AS partner_name FROM pi""",
-    "email_audit": f"""WITH {INFO}
+                        THEN {proper('partner_name')} ELSE partner_name END AS partner_name FROM pi"""
+
+CLEAN_WHITESPACE_SQL = f"""WITH {INFO}
+SELECT partner_id, trim(replace(replace(partner_name, chr(9), ' '), '  ', ' '), ' ') AS partner_name FROM pi"""
+
+EMAIL_AUDIT_SQL = f"""WITH {INFO}
 SELECT partner_id, partner_name, email AS original_email, {norm_email('email')} AS normalized_email FROM pi
-WHERE email IS NOT NULL AND trim(email, ' ') IS DISTINCT FROM {norm_email('email')}""",
-    "clean_emails": f"""WITH {INFO}
+WHERE email IS NOT NULL AND trim(email, ' ') IS DISTINCT FROM {norm_email('email')}"""
+
+CLEAN_EMAILS_SQL = f"""WITH {INFO}
 SELECT partner_id, CASE WHEN email IS NOT NULL AND trim(email, ' ') IS DISTINCT FROM {norm_email('email')}
-                        THEN {norm_email('email')} ELSE email END AS email FROM pi""",
-    "partner_lookup": f"WITH {INFO} SELECT partner_id, email FROM pi WHERE partner_id = 'P000000009'",
-    "duplicate_partner_candidates": f"""WITH {INFO}, e AS (SELECT {norm_email('email')} AS email, partner_id FROM pi)
+                        THEN {norm_email('email')} ELSE email END AS email FROM pi"""
+
+PARTNER_LOOKUP_SQL = f"WITH {INFO} SELECT partner_id, email FROM pi WHERE partner_id = 'P000000009'"
+
+DUPLICATE_PARTNER_CANDIDATES_SQL = f"""WITH {INFO}, e AS (SELECT {norm_email('email')} AS email, partner_id FROM pi)
 SELECT email, count(*) AS partners, list_sort(list(partner_id)) AS partner_ids FROM e
-WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2""",
-    "apply_record_fixes": f"""WITH {INFO}, {ORDERS}, {WINNERS}
+WHERE email IS NOT NULL GROUP BY email HAVING count(*) >= 2"""
+
+APPLY_RECORD_FIXES_SQL = f"""WITH {INFO}, {ORDERS}, {WINNERS}
 SELECT w.target_table, w.record_id, w.field_name, w.fix_id,
        CASE w.field_name WHEN 'partner_name' THEN pi.partner_name WHEN 'email' THEN pi.email
             WHEN 'phone_number' THEN pi.phone_number WHEN 'ward_commune' THEN pi.ward_commune
@@ -262,53 +286,67 @@ UNION ALL
 SELECT w.target_table, w.record_id, w.field_name, w.fix_id,
        CASE w.field_name WHEN 'shipping_ward_commune' THEN o.shipping_ward_commune
             WHEN 'shipping_province_city' THEN o.shipping_province_city END, w.new_value
-FROM w JOIN o ON o.order_id = w.record_id WHERE w.target_table = 'shop_order'""",
-    "clean_shop_orders": f"""WITH {ORDERS}, {CLEAN_ORDERS}, {WINNERS},
+FROM w JOIN o ON o.order_id = w.record_id WHERE w.target_table = 'shop_order'"""
+
+CLEAN_SHOP_ORDERS_SQL = f"""WITH {ORDERS}, {CLEAN_ORDERS}, {WINNERS},
 ws AS (SELECT * FROM w WHERE target_table = 'shop_order')
 SELECT co.order_id, co.partner_id, co.create_date, co.total,
        CASE WHEN fw.fix_id IS NOT NULL THEN fw.new_value ELSE co.shipping_ward_commune END AS shipping_ward_commune,
        CASE WHEN fp.fix_id IS NOT NULL THEN fp.new_value ELSE co.shipping_province_city END AS shipping_province_city,
        co.loaded_at
 FROM co LEFT JOIN ws fw ON fw.record_id = co.order_id AND fw.field_name = 'shipping_ward_commune'
-        LEFT JOIN ws fp ON fp.record_id = co.order_id AND fp.field_name = 'shipping_province_city'""",
-    "customer_clean": f"WITH {INFO}, {CUSTOMER_CLEAN} SELECT * FROM cc",
-    "customer_spending": f"""WITH {ORDERS}
-SELECT partner_id, sum(total) AS total_spent, {band('sum(total)')} AS spending_group FROM o GROUP BY partner_id""",
-    "customer_order_frequency": f"WITH {ORDERS} SELECT partner_id, count(*) AS order_frequency FROM o GROUP BY partner_id",
-    "customer_monetary": f"WITH {ORDERS} SELECT partner_id, sum(total) AS monetary FROM o GROUP BY partner_id",
-    "customer_recency": f"""WITH {ORDERS}
+        LEFT JOIN ws fp ON fp.record_id = co.order_id AND fp.field_name = 'shipping_province_city'"""
+
+CUSTOMER_CLEAN_SQL = f"WITH {INFO}, {CUSTOMER_CLEAN} SELECT * FROM cc"
+
+CUSTOMER_SPENDING_SQL = f"""WITH {ORDERS}
+SELECT partner_id, sum(total) AS total_spent, {band('sum(total)')} AS spending_group FROM o GROUP BY partner_id"""
+
+CUSTOMER_ORDER_FREQUENCY_SQL = f"WITH {ORDERS} SELECT partner_id, count(*) AS order_frequency FROM o GROUP BY partner_id"
+
+CUSTOMER_MONETARY_SQL = f"WITH {ORDERS} SELECT partner_id, sum(total) AS monetary FROM o GROUP BY partner_id"
+
+CUSTOMER_RECENCY_SQL = f"""WITH {ORDERS}
 SELECT partner_id, max(create_date) AS last_purchase_date,
-       datediff('day', CAST(max(create_date) AS DATE), {AS_OF_DATE}) AS recency_days FROM o GROUP BY partner_id""",
-    "customer_360": f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {STATS}
+       datediff('day', CAST(max(create_date) AS DATE), {AS_OF_DATE}) AS recency_days FROM o GROUP BY partner_id"""
+
+CUSTOMER_360_SQL = f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {STATS}
 SELECT cc.partner_id, cc.customer_type, cc.age_group, coalesce(st.n, 0) AS order_frequency, st.monetary AS total_spent,
        CASE WHEN st.n IS NOT NULL THEN {band('st.monetary')} END AS spending_group, st.last_purchase_date, st.recency_days
-FROM cc LEFT JOIN st ON st.partner_id = cc.partner_id""",
-    "dormant_customers": f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {STATS}
+FROM cc LEFT JOIN st ON st.partner_id = cc.partner_id"""
+
+DORMANT_CUSTOMERS_SQL = f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {STATS}
 SELECT cc.partner_id, st.last_purchase_date, st.recency_days,
        CASE WHEN st.n IS NULL THEN 'never' ELSE 'dormant' END AS status
-FROM cc LEFT JOIN st ON st.partner_id = cc.partner_id WHERE st.recency_days IS NULL OR st.recency_days > 180""",
-    "age_group_distribution": f"""WITH {INFO}, {CUSTOMER_CLEAN}
-SELECT age_group, customer_type, count(*) AS customers FROM cc GROUP BY ALL""",
-    "age_group_spending": f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {STATS}
+FROM cc LEFT JOIN st ON st.partner_id = cc.partner_id WHERE st.recency_days IS NULL OR st.recency_days > 180"""
+
+AGE_GROUP_DISTRIBUTION_SQL = f"""WITH {INFO}, {CUSTOMER_CLEAN}
+SELECT age_group, customer_type, count(*) AS customers FROM cc GROUP BY ALL"""
+
+AGE_GROUP_SPENDING_SQL = f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {STATS}
 SELECT cc.age_group, count(*) AS customers, count(st.n) AS buyers, coalesce(sum(st.n), 0) AS orders,
        coalesce(sum(st.monetary), 0) AS revenue,
        CASE WHEN count(st.n) > 0 THEN CAST(coalesce(sum(st.monetary), 0) AS DOUBLE) / count(st.n) END AS revenue_per_buyer
-FROM cc LEFT JOIN st ON st.partner_id = cc.partner_id GROUP BY cc.age_group""",
-    "customer_type_sales": f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}
+FROM cc LEFT JOIN st ON st.partner_id = cc.partner_id GROUP BY cc.age_group"""
+
+CUSTOMER_TYPE_SALES_SQL = f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}
 SELECT cc.customer_type, count(DISTINCT o.partner_id) AS buyers, count(*) AS orders, sum(o.total) AS revenue,
        CAST(sum(o.total) AS DOUBLE) / nullif(count(o.total), 0) AS avg_order_value
-FROM o JOIN cc ON cc.partner_id = o.partner_id GROUP BY cc.customer_type""",
-    "province_customer_counts": f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {PREFERRED},
+FROM o JOIN cc ON cc.partner_id = o.partner_id GROUP BY cc.customer_type"""
+
+PROVINCE_CUSTOMER_COUNTS_SQL = f"""WITH {INFO}, {ORDERS}, {CUSTOMER_CLEAN}, {PREFERRED},
 b AS (SELECT pi.partner_id, coalesce(pi.province_city, pref.city) AS province_city FROM pi LEFT JOIN pref USING (partner_id)),
 h AS (SELECT {proper('b.province_city')} AS province FROM cc JOIN b USING (partner_id))
-SELECT province, {region('province')} AS region, count(*) AS customers FROM h GROUP BY province""",
-    "top_customers": f"""WITH {ORDERS},
+SELECT province, {region('province')} AS region, count(*) AS customers FROM h GROUP BY province"""
+
+TOP_CUSTOMERS_SQL = f"""WITH {ORDERS},
 m AS (SELECT partner_id, sum(total) AS monetary FROM o WHERE partner_id IS NOT NULL GROUP BY partner_id HAVING sum(total) IS NOT NULL),
 r AS (SELECT row_number() OVER (ORDER BY monetary DESC, partner_id) AS rank, partner_id, monetary,
              CAST(monetary AS DOUBLE) / (SELECT CAST(sum(monetary) AS DOUBLE) FROM m) AS revenue_share FROM m)
 SELECT rank, partner_id, monetary, revenue_share, sum(revenue_share) OVER (ORDER BY rank) AS cumulative_share
-FROM r WHERE rank <= 100""",
-    "customer_concentration": f"""WITH {ORDERS},
+FROM r WHERE rank <= 100"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""WITH {ORDERS},
 m AS (SELECT partner_id, sum(total) AS monetary FROM o WHERE partner_id IS NOT NULL GROUP BY partner_id HAVING sum(total) IS NOT NULL),
 c AS (SELECT unnest([0.8, 0.9, 0.99]) AS cut),
 t AS (SELECT cut, (SELECT min(v) FROM (SELECT monetary AS v, row_number() OVER (ORDER BY monetary) AS r, count(*) OVER () AS n FROM m)
@@ -316,93 +354,112 @@ t AS (SELECT cut, (SELECT min(v) FROM (SELECT monetary AS v, row_number() OVER (
 SELECT CAST(t.cut AS DOUBLE) AS cut, t.threshold, (SELECT count(*) FROM m WHERE monetary >= t.threshold) AS customers,
        coalesce((SELECT sum(monetary) FROM m WHERE monetary >= t.threshold), 0) AS revenue,
        CAST((SELECT sum(monetary) FROM m WHERE monetary >= t.threshold) AS DOUBLE) / (SELECT CAST(sum(monetary) AS DOUBLE) FROM m) AS revenue_share
-FROM t""",
-    "rfm_segments": f"""WITH {ORDERS}, {STATS},
+FROM t"""
+
+RFM_SEGMENTS_SQL = f"""WITH {ORDERS}, {STATS},
 m AS (SELECT partner_id, recency_days, n AS frequency, monetary FROM st WHERE partner_id IS NOT NULL),
 s AS (SELECT partner_id,
              CASE WHEN recency_days IS NULL THEN 1 ELSE 6 - {score('recency_days')} END AS r_score,
              CASE WHEN frequency IS NULL THEN 1 ELSE {score('frequency')} END AS f_score,
              CASE WHEN monetary IS NULL THEN 1 ELSE {score('monetary')} END AS m_score FROM m)
-SELECT partner_id, r_score, f_score, m_score, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_segment FROM s""",
-    "product_sales": f"""WITH {ORDERS}, {LINES}, {CLEAN_ORDERS}
+SELECT partner_id, r_score, f_score, m_score, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_segment FROM s"""
+
+PRODUCT_SALES_SQL = f"""WITH {ORDERS}, {LINES}, {CLEAN_ORDERS}
 SELECT l.product_id, p.product_name, co.partner_id, co.shipping_province_city, sum(l.quantity) AS total_quantity, sum(l.total) AS total_revenue
-FROM l JOIN co ON co.order_id = l.order_id JOIN product p ON p.product_id = l.product_id GROUP BY ALL""",
-    "sales_overview": f"""WITH {ORDERS}
+FROM l JOIN co ON co.order_id = l.order_id JOIN product p ON p.product_id = l.product_id GROUP BY ALL"""
+
+SALES_OVERVIEW_SQL = f"""WITH {ORDERS}
 SELECT sum(total) AS total_revenue, count(DISTINCT order_id) AS total_orders, count(DISTINCT partner_id) AS customers,
-       CAST(sum(total) AS DOUBLE) / nullif(count(total), 0) AS avg_order_value FROM o""",
-    "sales_trend": f"""WITH {ORDERS},
+       CAST(sum(total) AS DOUBLE) / nullif(count(total), 0) AS avg_order_value FROM o"""
+
+SALES_TREND_SQL = f"""WITH {ORDERS},
 m AS (SELECT CAST(date_trunc('month', create_date) AS DATE) AS period, sum(total) AS revenue, count(*) AS order_count
       FROM o WHERE create_date IS NOT NULL GROUP BY 1)
 SELECT period, revenue, order_count,
        CASE WHEN lag(revenue) OVER (ORDER BY period) <> 0
-            THEN CAST(revenue AS DOUBLE) / CAST(lag(revenue) OVER (ORDER BY period) AS DOUBLE) - 1 END AS growth FROM m""",
-    "best_selling_products": f"""WITH {LINES},
+            THEN CAST(revenue AS DOUBLE) / CAST(lag(revenue) OVER (ORDER BY period) AS DOUBLE) - 1 END AS growth FROM m"""
+
+BEST_SELLING_PRODUCTS_SQL = f"""WITH {LINES},
 t AS (SELECT l.product_id, p.product_name, sum(l.quantity) AS total_quantity, sum(l.total) AS total_revenue
       FROM l JOIN product p ON p.product_id = l.product_id GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY total_quantity DESC NULLS LAST, product_id) AS INTEGER) AS rank, * FROM t
-ORDER BY rank LIMIT 10""",
-    "category_performance": f"""WITH {LINES},
+ORDER BY rank LIMIT 10"""
+
+CATEGORY_PERFORMANCE_SQL = f"""WITH {LINES},
 t AS (SELECT lower(nfc_normalize(trim(p.category, ' '))) AS category, sum(l.quantity) AS total_quantity, sum(l.total) AS total_revenue
       FROM l JOIN product p ON p.product_id = l.product_id GROUP BY 1)
-SELECT *, CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) AS revenue_share FROM t""",
-    "product_consistency": f"""WITH {ORDERS}, {LINES},
+SELECT *, CAST(total_revenue AS DOUBLE) / CAST(sum(total_revenue) OVER () AS DOUBLE) AS revenue_share FROM t"""
+
+PRODUCT_CONSISTENCY_SQL = f"""WITH {ORDERS}, {LINES},
 pm AS (SELECT l.product_id, date_trunc('month', o.create_date) AS period, coalesce(sum(l.total), 0) AS revenue
        FROM l JOIN o ON o.order_id = l.order_id JOIN product p ON p.product_id = l.product_id
        WHERE o.create_date IS NOT NULL GROUP BY 1, 2),
 mm AS (SELECT *, avg(revenue) OVER (PARTITION BY period) AS mean FROM pm)
-SELECT product_id, count(*) AS active_months, count(*) FILTER (WHERE revenue > mean) AS months_above_mean FROM mm GROUP BY 1""",
-    "product_monthly_rank": f"""WITH {ORDERS}, {LINES},
+SELECT product_id, count(*) AS active_months, count(*) FILTER (WHERE revenue > mean) AS months_above_mean FROM mm GROUP BY 1"""
+
+PRODUCT_MONTHLY_RANK_SQL = f"""WITH {ORDERS}, {LINES},
 pm AS (SELECT l.product_id, CAST(date_trunc('month', o.create_date) AS DATE) AS period, coalesce(sum(l.total), 0) AS revenue
        FROM l JOIN o ON o.order_id = l.order_id JOIN product p ON p.product_id = l.product_id
        WHERE o.create_date IS NOT NULL GROUP BY 1, 2)
 SELECT period, product_id, revenue, CAST(rank() OVER (PARTITION BY period ORDER BY revenue DESC) AS INTEGER) AS rank,
-       count(*) OVER (PARTITION BY period) AS month_products FROM pm""",
-    "region_sales": f"""WITH {ORDERS}, {CLEAN_ORDERS},
+       count(*) OVER (PARTITION BY period) AS month_products FROM pm"""
+
+REGION_SALES_SQL = f"""WITH {ORDERS}, {CLEAN_ORDERS},
 r AS (SELECT {region('shipping_province_city')} AS region, count(*) AS orders, count(DISTINCT partner_id) AS buyers, sum(total) AS revenue
       FROM co GROUP BY 1)
-SELECT *, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share FROM r""",
-    "region_monthly_sales": f"""WITH {ORDERS}, {CLEAN_ORDERS}
+SELECT *, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share FROM r"""
+
+REGION_MONTHLY_SALES_SQL = f"""WITH {ORDERS}, {CLEAN_ORDERS}
 SELECT {region('shipping_province_city')} AS region, CAST(date_trunc('month', create_date) AS DATE) AS period,
-       count(*) AS orders, sum(total) AS revenue FROM co WHERE create_date IS NOT NULL GROUP BY 1, 2""",
-    "category_monthly_sales": f"""WITH {ORDERS}, {LINES}
+       count(*) AS orders, sum(total) AS revenue FROM co WHERE create_date IS NOT NULL GROUP BY 1, 2"""
+
+CATEGORY_MONTHLY_SALES_SQL = f"""WITH {ORDERS}, {LINES}
 SELECT lower(nfc_normalize(trim(p.category, ' '))) AS category, CAST(date_trunc('month', o.create_date) AS DATE) AS period,
        sum(l.quantity) AS total_quantity, sum(l.total) AS total_revenue
 FROM l JOIN o ON o.order_id = l.order_id JOIN product p ON p.product_id = l.product_id
-WHERE o.create_date IS NOT NULL GROUP BY 1, 2""",
-    "sales_by_weekday": f"""WITH {ORDERS}
+WHERE o.create_date IS NOT NULL GROUP BY 1, 2"""
+
+SALES_BY_WEEKDAY_SQL = f"""WITH {ORDERS}
 SELECT isodow(create_date) AS weekday, hour(create_date) AS hour, count(*) AS orders, sum(total) AS revenue
-FROM o WHERE create_date IS NOT NULL GROUP BY 1, 2""",
-    "top_products_per_region": f"""WITH {ORDERS}, {LINES}, {CLEAN_ORDERS},
+FROM o WHERE create_date IS NOT NULL GROUP BY 1, 2"""
+
+TOP_PRODUCTS_PER_REGION_SQL = f"""WITH {ORDERS}, {LINES}, {CLEAN_ORDERS},
 t AS (SELECT {region('co.shipping_province_city')} AS region, l.product_id, p.product_name,
              sum(l.quantity) AS total_quantity, sum(l.total) AS total_revenue
       FROM l JOIN co ON co.order_id = l.order_id JOIN product p ON p.product_id = l.product_id GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY total_revenue DESC NULLS LAST, product_id) AS rank FROM t)
-SELECT region, CAST(rank AS INTEGER) AS rank, product_id, product_name, total_quantity, total_revenue FROM r WHERE rank <= 5""",
-    "basket_size_stats": f"""WITH {ORDERS}, {LINES},
+SELECT region, CAST(rank AS INTEGER) AS rank, product_id, product_name, total_quantity, total_revenue FROM r WHERE rank <= 5"""
+
+BASKET_SIZE_STATS_SQL = f"""WITH {ORDERS}, {LINES},
 po AS (SELECT o.order_id, CAST(date_trunc('month', o.create_date) AS DATE) AS period, count(*) AS lines,
               coalesce(sum(l.quantity), 0) AS items, count(DISTINCT l.product_id) AS products
        FROM l JOIN o ON o.order_id = l.order_id WHERE o.create_date IS NOT NULL GROUP BY 1, 2)
 SELECT period, count(*) AS orders, avg(lines) AS avg_lines, avg(items) AS avg_items, avg(products) AS avg_products
-FROM po GROUP BY 1""",
-    "order_value_bands": f"""WITH {ORDERS},
+FROM po GROUP BY 1"""
+
+ORDER_VALUE_BANDS_SQL = f"""WITH {ORDERS},
 b AS (SELECT {band('total')} AS band, count(*) AS orders, sum(total) AS revenue FROM o GROUP BY 1)
-SELECT *, CAST(orders AS DOUBLE) / sum(orders) OVER () AS order_share FROM b""",
-    "unsold_products": """
+SELECT *, CAST(orders AS DOUBLE) / sum(orders) OVER () AS order_share FROM b"""
+
+UNSOLD_PRODUCTS_SQL = """
 SELECT product_id, product_name, category FROM product
-WHERE product_id NOT IN (SELECT product_id FROM order_detail WHERE product_id IS NOT NULL)""",
-    "order_line_mismatch": f"""WITH {ORDERS}, {LINES},
+WHERE product_id NOT IN (SELECT product_id FROM order_detail WHERE product_id IS NOT NULL)"""
+
+ORDER_LINE_MISMATCH_SQL = f"""WITH {ORDERS}, {LINES},
 s AS (SELECT order_id, sum(total) AS st, count(*) AS n FROM l GROUP BY 1)
 SELECT o.order_id, o.total, coalesce(s.st, 0) AS line_total, o.total - coalesce(s.st, 0) AS difference, coalesce(s.n, 0) AS line_count
 FROM o LEFT JOIN s ON s.order_id = o.order_id
-WHERE o.total IS NOT NULL AND o.total - coalesce(s.st, 0) NOT IN (0, 30000)""",
-    "late_arrival_report": f"""WITH {ORDERS},
+WHERE o.total IS NOT NULL AND o.total - coalesce(s.st, 0) NOT IN (0, 30000)"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {ORDERS},
 c AS (SELECT order_id, count(*) - 1 AS extra FROM shop_order GROUP BY 1),
 d AS (SELECT o.*, c.extra, epoch_us(o.loaded_at) - epoch_us(o.create_date) AS us FROM o JOIN c USING (order_id)
       WHERE o.create_date IS NOT NULL)
 SELECT CAST(date_trunc('month', create_date) AS DATE) AS period, count(*) AS orders,
        count(*) FILTER (WHERE us / 3.6e9 > 168) AS late_orders, max(us / 3.6e9) AS max_delay_hours, sum(extra) AS resent_rows
-FROM d GROUP BY 1""",
-    "monthly_new_returning_customers": f"""WITH {ORDERS},
+FROM d GROUP BY 1"""
+
+MONTHLY_NEW_RETURNING_CUSTOMERS_SQL = f"""WITH {ORDERS},
 k AS (SELECT * FROM o WHERE partner_id IS NOT NULL AND create_date IS NOT NULL),
 f AS (SELECT partner_id, date_trunc('month', min(create_date)) AS first_month FROM k GROUP BY 1),
 pm AS (SELECT k.partner_id, CAST(date_trunc('month', k.create_date) AS DATE) AS period, sum(k.total) AS revenue,
@@ -410,8 +467,9 @@ pm AS (SELECT k.partner_id, CAST(date_trunc('month', k.create_date) AS DATE) AS
        FROM k JOIN f USING (partner_id) GROUP BY 1, 2)
 SELECT period, count(*) AS buyers, count(*) FILTER (WHERE period = first_month) AS new_buyers,
        count(*) FILTER (WHERE period <> first_month) AS returning_buyers,
-       sum(revenue) FILTER (WHERE period = first_month) AS new_revenue FROM pm GROUP BY 1""",
-    "cohort_retention": f"""WITH {ORDERS},
+       sum(revenue) FILTER (WHERE period = first_month) AS new_revenue FROM pm GROUP BY 1"""
+
+COHORT_RETENTION_SQL = f"""WITH {ORDERS},
 k AS (SELECT * FROM o WHERE partner_id IS NOT NULL AND create_date IS NOT NULL),
 f AS (SELECT partner_id, CAST(date_trunc('month', min(create_date)) AS DATE) AS cohort FROM k GROUP BY 1),
 pm AS (SELECT DISTINCT k.partner_id, f.cohort, CAST(date_diff('month', f.cohort, CAST(date_trunc('month', k.create_date) AS DATE)) AS INTEGER) AS months_since
@@ -419,8 +477,9 @@ pm AS (SELECT DISTINCT k.partner_id, f.cohort, CAST(date_diff('month', f.cohort,
 cs AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY 1)
 SELECT pm.cohort, pm.months_since, count(*) AS buyers, any_value(cs.cohort_size) AS cohort_size,
        CAST(count(*) AS DOUBLE) / any_value(cs.cohort_size) AS retention
-FROM pm JOIN cs USING (cohort) GROUP BY 1, 2""",
-    "repeat_purchase_rate": f"""WITH {ORDERS},
+FROM pm JOIN cs USING (cohort) GROUP BY 1, 2"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""WITH {ORDERS},
 k AS (SELECT * FROM o WHERE partner_id IS NOT NULL),
 c AS (SELECT partner_id, count(*) AS n FROM k GROUP BY 1),
 r AS (SELECT partner_id, create_date, row_number() OVER (PARTITION BY partner_id ORDER BY create_date) AS rn
@@ -429,5 +488,68 @@ g AS (SELECT partner_id, (epoch_us(max(create_date)) - epoch_us(min(create_date)
       FROM r WHERE rn <= 2 GROUP BY 1 HAVING count(*) = 2)
 SELECT (SELECT count(*) FROM c) AS buyers, (SELECT count(*) FROM c WHERE n >= 2) AS repeat_buyers,
        (SELECT CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) FROM c) AS repeat_rate,
-       (SELECT median(days) FROM g) AS median_days_to_second""",
+       (SELECT median(days) FROM g) AS median_days_to_second"""
+
+SQL: dict[str, str] = {
+    "table_profile": TABLE_PROFILE_SQL,
+    "validate_relationships": VALIDATE_RELATIONSHIPS_SQL,
+    "dedupe_shop_orders": DEDUPE_SHOP_ORDERS_SQL,
+    "dedupe_order_details": DEDUPE_ORDER_DETAILS_SQL,
+    "dedupe_partner_info": DEDUPE_PARTNER_INFO_SQL,
+    "partner_quality_summary": PARTNER_QUALITY_SUMMARY_SQL,
+    "birthday_outliers": BIRTHDAY_OUTLIERS_SQL,
+    "partner_age": PARTNER_AGE_SQL,
+    "average_age": AVERAGE_AGE_SQL,
+    "impute_age": IMPUTE_AGE_SQL,
+    "gender_violations": GENDER_VIOLATIONS_SQL,
+    "gender_mode": GENDER_MODE_SQL,
+    "impute_gender": IMPUTE_GENDER_SQL,
+    "preferred_address": PREFERRED_ADDRESS_SQL,
+    "backfill_address": BACKFILL_ADDRESS_SQL,
+    "clean_shipping_address": CLEAN_SHIPPING_ADDRESS_SQL,
+    "canonical_ward": CANONICAL_WARD_SQL,
+    "order_region": ORDER_REGION_SQL,
+    "name_case_audit": NAME_CASE_AUDIT_SQL,
+    "clean_names": CLEAN_NAMES_SQL,
+    "clean_whitespace": CLEAN_WHITESPACE_SQL,
+    "email_audit": EMAIL_AUDIT_SQL,
+    "clean_emails": CLEAN_EMAILS_SQL,
+    "partner_lookup": PARTNER_LOOKUP_SQL,
+    "duplicate_partner_candidates": DUPLICATE_PARTNER_CANDIDATES_SQL,
+    "apply_record_fixes": APPLY_RECORD_FIXES_SQL,
+    "clean_shop_orders": CLEAN_SHOP_ORDERS_SQL,
+    "customer_clean": CUSTOMER_CLEAN_SQL,
+    "customer_spending": CUSTOMER_SPENDING_SQL,
+    "customer_order_frequency": CUSTOMER_ORDER_FREQUENCY_SQL,
+    "customer_monetary": CUSTOMER_MONETARY_SQL,
+    "customer_recency": CUSTOMER_RECENCY_SQL,
+    "customer_360": CUSTOMER_360_SQL,
+    "dormant_customers": DORMANT_CUSTOMERS_SQL,
+    "age_group_distribution": AGE_GROUP_DISTRIBUTION_SQL,
+    "age_group_spending": AGE_GROUP_SPENDING_SQL,
+    "customer_type_sales": CUSTOMER_TYPE_SALES_SQL,
+    "province_customer_counts": PROVINCE_CUSTOMER_COUNTS_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "customer_concentration": CUSTOMER_CONCENTRATION_SQL,
+    "rfm_segments": RFM_SEGMENTS_SQL,
+    "product_sales": PRODUCT_SALES_SQL,
+    "sales_overview": SALES_OVERVIEW_SQL,
+    "sales_trend": SALES_TREND_SQL,
+    "best_selling_products": BEST_SELLING_PRODUCTS_SQL,
+    "category_performance": CATEGORY_PERFORMANCE_SQL,
+    "product_consistency": PRODUCT_CONSISTENCY_SQL,
+    "product_monthly_rank": PRODUCT_MONTHLY_RANK_SQL,
+    "region_sales": REGION_SALES_SQL,
+    "region_monthly_sales": REGION_MONTHLY_SALES_SQL,
+    "category_monthly_sales": CATEGORY_MONTHLY_SALES_SQL,
+    "sales_by_weekday": SALES_BY_WEEKDAY_SQL,
+    "top_products_per_region": TOP_PRODUCTS_PER_REGION_SQL,
+    "basket_size_stats": BASKET_SIZE_STATS_SQL,
+    "order_value_bands": ORDER_VALUE_BANDS_SQL,
+    "unsold_products": UNSOLD_PRODUCTS_SQL,
+    "order_line_mismatch": ORDER_LINE_MISMATCH_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "monthly_new_returning_customers": MONTHLY_NEW_RETURNING_CUSTOMERS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
 }

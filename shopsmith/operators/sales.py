@@ -51,18 +51,23 @@ def sales_overview(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales(orders: DataFrame) -> DataFrame:
+def period_sales(orders: DataFrame, grain: str = "month") -> DataFrame:
+    """Revenue and orders per calendar period (``week``, ``month``,
+    ``quarter`` or ``year``), the period given by its first day."""
+    if grain not in ("week", "month", "quarter", "year"):
+        raise ValueError(f"unsupported grain: {grain}")
+    start = F.to_date(F.date_trunc(grain, F.col("create_date")))
     return (
         _dated(orders)
-        .groupBy(month_start(F.col("create_date")).alias("period"))
+        .groupBy(start.alias("period"))
         .agg(F.sum("total").alias("revenue"), F.count("*").alias("order_count"))
     )
 
 
-def sales_trend(orders: DataFrame) -> DataFrame:
-    """Revenue and orders per month, with growth over the previous month that
-    had orders. The window runs over one row per month."""
-    m = monthly_sales(orders)
+def sales_trend(orders: DataFrame, grain: str = "month") -> DataFrame:
+    """Revenue and orders per period, with growth over the previous period
+    that had orders. The window runs over one row per period."""
+    m = period_sales(orders, grain)
     prev = F.lag("revenue").over(Window.orderBy("period"))
     growth = F.when(prev != 0, F.col("revenue").cast("double") / prev.cast("double") - 1)
     return m.select("period", "revenue", "order_count", growth.alias("growth"))
@@ -74,10 +79,12 @@ def product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def best_selling_products(lines: DataFrame, product: DataFrame, k: int = 10) -> DataFrame:
-    """Top k catalogue products by quantity sold (ties to the smaller id)."""
+def best_selling_products(lines: DataFrame, product: DataFrame, k: int = 10, by: str = "quantity") -> DataFrame:
+    """Top k catalogue products by quantity sold, or by revenue with
+    ``by='revenue'`` (ties to the smaller id, NULL totals last)."""
+    measure = {"quantity": "total_quantity", "revenue": "total_revenue"}[by]
     totals = product_totals(lines).join(product.select("product_id", "product_name"), "product_id", "inner")
-    order = [F.col("total_quantity").desc_nulls_last(), F.col("product_id").asc()]
+    order = [F.col(measure).desc_nulls_last(), F.col("product_id").asc()]
     top = totals.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -166,7 +166,7 @@ def duplicate_partner_candidates(spark: SparkSession, tables_dir: str) -> DataFr
 def apply_record_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write partner details and order headers with the winning fixes
     applied, plus the fixes naming unknown records; return the applied fixes."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, materialized=True)
     out = job_dir(spark, "apply_record_fixes")
     winners = corrections.winning_fixes(shop.fixes)
     tables = {"partner_info": shop.info, "shop_order": shop.orders}

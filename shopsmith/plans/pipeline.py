@@ -43,6 +43,20 @@ def clean_shop_orders_frame(orders: DataFrame, fixes: DataFrame) -> DataFrame:
     return corrections.apply_fixes(cleaned, corrections.winning_fixes(fixes), "shop_order")
 
 
+def clean_pipeline(tables: dict[str, DataFrame], as_of: AsOf = None) -> dict[str, DataFrame]:
+    """Both cleaning runs over raw tables: deduplicated, repaired partner
+    details (with ``age``) and order headers."""
+    from shopsmith.operators.dedupe import dedupe_partner_info, dedupe_shop_orders
+
+    orders = dedupe_shop_orders(tables["shop_order"])
+    return {
+        "partner_info": clean_partner_info_frame(
+            dedupe_partner_info(tables["partner_info"]), orders, tables["record_fixes"], as_of
+        ),
+        "shop_order": clean_shop_orders_frame(orders, tables["record_fixes"]),
+    }
+
+
 def clean_partner_info(spark: SparkSession, tables_dir: str, out_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clean partner details and write them to ``out_dir/partner_info.parquet``."""
     shop = Shop(spark, tables_dir)
@@ -150,7 +164,7 @@ def register_views(spark: SparkSession, paths: dict[str, str]) -> list[str]:
 def publish_report_views(spark: SparkSession, tables_dir: str, out_dir: str, as_of: AsOf = None) -> DataFrame:
     """Write the seven report tables under ``out_dir/reports``, register each
     as a view, and return one row per view with its row count."""
-    shop = Shop(spark, tables_dir)
+    shop = Shop(spark, tables_dir, materialized=True)
     paths = {}
     for name, df in report_frames(shop, as_of).items():
         path = os.path.join(out_dir, "reports", name)

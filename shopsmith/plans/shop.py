@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsmith.operators.address import clean_shipping_address
 from shopsmith.operators.dedupe import dedupe_order_details, dedupe_partner_info, dedupe_shop_orders
+from shopsmith.sources.checkpoints import materialize
 from shopsmith.sources.tables import SHOP_TABLES, read_table
 
 
@@ -19,9 +20,16 @@ class Shop:
     distinct partner records).
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialized: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.materialized = materialized
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """With ``materialized``, write a deduplicated table once to the
+        checkpoint folder so that jobs producing several outputs do not
+        repeat its shuffle."""
+        return materialize(df) if self.materialized else df
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -31,20 +39,20 @@ class Shop:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return dedupe_shop_orders(self.raw("shop_order"))
+        return self._keep(dedupe_shop_orders(self.raw("shop_order")))
 
     @cached_property
     def clean_orders(self) -> DataFrame:
         """Deduplicated orders with proper-cased shipping addresses."""
-        return clean_shipping_address(self.orders)
+        return self._keep(clean_shipping_address(self.orders))
 
     @cached_property
     def lines(self) -> DataFrame:
-        return dedupe_order_details(self.raw("order_detail"))
+        return self._keep(dedupe_order_details(self.raw("order_detail")))
 
     @cached_property
     def info(self) -> DataFrame:
-        return dedupe_partner_info(self.raw("partner_info"))
+        return self._keep(dedupe_partner_info(self.raw("partner_info")))
 
     @cached_property
     def partner(self) -> DataFrame:
