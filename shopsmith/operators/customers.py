@@ -9,7 +9,6 @@ run at one row per partner.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -490,7 +490,15 @@ SELECT (SELECT count(*) FROM c) AS buyers, (SELECT count(*) FROM c WHERE n >= 2)
        (SELECT CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) FROM c) AS repeat_rate,
        (SELECT median(days) FROM g) AS median_days_to_second"""
 
+PRODUCT_RETURNS_SQL = f"""WITH {LINES}
+SELECT l.product_id, p.product_name, count(*) AS lines, count(*) FILTER (WHERE l.quantity < 0) AS return_lines,
+       coalesce(sum(-l.quantity) FILTER (WHERE l.quantity < 0), 0) AS returned_items,
+       coalesce(sum(-l.total) FILTER (WHERE l.quantity < 0), 0) AS refunded,
+       CAST(count(*) FILTER (WHERE l.quantity < 0) AS DOUBLE) / count(*) AS return_rate
+FROM l JOIN product p ON p.product_id = l.product_id GROUP BY ALL"""
+
 SQL: dict[str, str] = {
+    "product_returns": PRODUCT_RETURNS_SQL,
     "table_profile": TABLE_PROFILE_SQL,
     "validate_relationships": VALIDATE_RELATIONSHIPS_SQL,
     "dedupe_shop_orders": DEDUPE_SHOP_ORDERS_SQL,

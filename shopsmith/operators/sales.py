@@ -7,7 +7,6 @@ seller is absorbed by partial aggregation rather than a skewed join.
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -239,3 +238,21 @@ def unsold_products(product: DataFrame, lines: DataFrame) -> DataFrame:
     reduced to distinct values map-side before the anti join."""
     sold = lines.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return product.join(sold, "product_id", "left_anti").select("product_id", "product_name", "category")
+
+
+def product_returns(lines: DataFrame, product: DataFrame) -> DataFrame:
+    """Returns per catalogue product: lines, return lines (negative
+    quantity), returned items, refunded revenue and the share of lines that
+    are returns. Lines are counted per product before the catalogue join."""
+    is_return = F.col("quantity") < 0
+    per = lines.groupBy("product_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_return).alias("return_lines"),
+        F.coalesce(F.sum(F.when(is_return, -F.col("quantity"))), F.lit(0)).cast("long").alias("returned_items"),
+        F.coalesce(F.sum(F.when(is_return, -F.col("total"))), zero_total()).cast("decimal(28,2)").alias("refunded"),
+    )
+    return (
+        per.join(product.select("product_id", "product_name"), "product_id", "inner")
+        .withColumn("return_rate", F.col("return_lines") / F.col("lines"))
+        .select("product_id", "product_name", "lines", "return_lines", "returned_items", "refunded", "return_rate")
+    )

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopsmith.functions.dates import AsOf
 from shopsmith.operators import (
@@ -390,3 +389,8 @@ def churn_propensity(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -
 
 def sales_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     return models.sales_forecast(Shop(spark, tables_dir).orders, as_of)
+
+
+def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = Shop(spark, tables_dir)
+    return sales.product_returns(shop.lines, shop.product)
