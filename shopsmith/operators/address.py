@@ -23,15 +23,18 @@ def preferred_address(orders: DataFrame) -> DataFrame:
     address, so a partner with many orders does not make a large group.
     """
     w, p = F.col("shipping_ward_commune"), F.col("shipping_province_city")
-    used = (
+    # Exact spellings first (a hash aggregate with string keys), so that the
+    # string minimum below runs over distinct spellings, not over orders.
+    spellings = (
         orders.where(F.col("partner_id").isNotNull() & w.isNotNull() & p.isNotNull())
-        .groupBy("partner_id", fold(w).alias("_wk"), fold(p).alias("_pk"))
-        .agg(
-            F.count("*").alias("used"),
-            F.max("create_date").alias("latest_use"),
-            F.min(w).alias("ward"),
-            F.min(p).alias("city"),
-        )
+        .groupBy("partner_id", w.alias("w"), p.alias("p"))
+        .agg(F.count("*").alias("n"), F.max("create_date").alias("last"))
+    )
+    used = spellings.groupBy("partner_id", fold(F.col("w")).alias("_wk"), fold(F.col("p")).alias("_pk")).agg(
+        F.sum("n").alias("used"),
+        F.max("last").alias("latest_use"),
+        F.min("w").alias("ward"),
+        F.min("p").alias("city"),
     )
     rank = Window.partitionBy("partner_id").orderBy(
         F.col("used").desc(), F.col("latest_use").desc_nulls_last(), "ward", "city"
@@ -84,7 +87,13 @@ def canonical_ward(orders: DataFrame) -> DataFrame:
     keyed = orders.select("order_id", w.alias("current_ward"), ward_key(w).alias("_key"))
     trimmed = F.trim(F.col("current_ward"))
     prefixed = reduce(lambda a, b: a | b, [F.lower(trimmed).startswith(p.lower()) for p in CANONICAL_WARD_PREFIXES])
-    display = keyed.where(prefixed).groupBy("_key").agg(F.min(trimmed).alias("_display"))
+    display = (
+        keyed.where(prefixed)
+        .select("_key", trimmed.alias("_cand"))
+        .distinct()
+        .groupBy("_key")
+        .agg(F.min("_cand").alias("_display"))
+    )
     return keyed.join(display, "_key", "left").select(
         "order_id", "current_ward", F.coalesce("_display", "current_ward").alias("new_ward")
     )

@@ -253,3 +253,8 @@ def rfm_segments(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
     measures = materialize(rfm_measures(orders, as_of))
     cuts = {m: values_at_ranks(measures, m, RFM_FRACTIONS)[1] for m in ("recency_days", "frequency", "monetary")}
     return score_rfm(measures, cuts)
+
+
+def customer_segments(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """RFM segments of every known buyer (see ``rfm_segments``)."""
+    return rfm_segments(orders, as_of)

@@ -52,6 +52,11 @@ def average_age(aged: DataFrame) -> DataFrame:
     return aged.agg(mean.alias("avg_age"), mean.cast("int").alias("avg_age_int"))
 
 
+def average_age_int(aged: DataFrame) -> DataFrame:
+    """One row: the mean known age truncated toward zero (29.9 gives 29)."""
+    return average_age(aged).select("avg_age_int")
+
+
 def impute_age(aged: DataFrame) -> DataFrame:
     """Fill unknown ages with the truncated mean age; known ages stay."""
     mean_int = average_age(aged).select("avg_age_int").scalar()
