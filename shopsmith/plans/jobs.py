@@ -50,9 +50,7 @@ def validate_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
-    path = table_path(job_dir(spark, job), name)
-    write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_table(df, table_path(job_dir(spark, job), name)))
 
 
 def dedupe_shop_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,17 +60,15 @@ def clean_pipeline(tables: dict[str, DataFrame], as_of: AsOf = None) -> dict[str
 def clean_partner_info(spark: SparkSession, tables_dir: str, out_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clean partner details and write them to ``out_dir/partner_info.parquet``."""
     shop = Shop(spark, tables_dir)
-    path = table_path(out_dir, "partner_info")
-    write_table(clean_partner_info_frame(shop.info, shop.orders, shop.fixes, as_of), path)
-    return spark.read.parquet(path)
+    frame = clean_partner_info_frame(shop.info, shop.orders, shop.fixes, as_of)
+    return spark.read.parquet(write_table(frame, table_path(out_dir, "partner_info")))
 
 
 def clean_shop_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Clean order headers and write them to ``out_dir/shop_order.parquet``."""
     shop = Shop(spark, tables_dir)
-    path = table_path(out_dir, "shop_order")
-    write_table(clean_shop_orders_frame(shop.orders, shop.fixes), path)
-    return spark.read.parquet(path)
+    frame = clean_shop_orders_frame(shop.orders, shop.fixes)
+    return spark.read.parquet(write_table(frame, table_path(out_dir, "shop_order")))
 
 
 def bad_key(table: str) -> F.Column:
@@ -93,7 +91,8 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     Every file's columns and types are checked against the declared schema
     before anything is written; any difference fails the run. Rows without
     a key go to ``out_dir/quarantine`` (table name plus the row as JSON); all
-    other rows are landed unchanged, repeats included. Reruns overwrite.
+    other rows are landed unchanged, repeats included. A rerun writes new
+    current versions of the landing tables (see ``write_table``).
     """
     found = {t: spark.read.parquet(table_path(tables_dir, t)) for t in SHOP_TABLES}
     problems = {t: schema_mismatches(df.schema, SCHEMAS[t]) for t, df in found.items()}
@@ -102,20 +101,20 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
         raise ValueError(f"schema mismatch: {problems}")
     landing = os.path.join(out_dir, "landing")
     quarantine_parts = []
+    landed = {}
     for t, df in found.items():
-        write_table(df.where(~bad_key(t)), table_path(landing, t))
+        landed[t] = write_table(df.where(~bad_key(t)), table_path(landing, t))
         quarantine_parts.append(
             df.where(bad_key(t)).select(F.lit(t).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
         )
     quarantine = quarantine_parts[0]
     for q in quarantine_parts[1:]:
         quarantine = quarantine.unionByName(q)
-    qpath = os.path.join(out_dir, "quarantine")
-    write_table(quarantine, qpath, partition_by=("table_name",))
+    qpath = write_table(quarantine, os.path.join(out_dir, "quarantine"), partition_by=("table_name",))
     q_counts = spark.read.parquet(qpath).groupBy("table_name").agg(F.count("*").alias("rows_quarantined"))
     written = None
     for t in SHOP_TABLES:
-        part = spark.read.parquet(table_path(landing, t)).agg(F.count("*").alias("rows_written")).select(
+        part = spark.read.parquet(landed[t]).agg(F.count("*").alias("rows_written")).select(
             F.lit(t).alias("table_name"), "rows_written"
         )
         written = part if written is None else written.unionByName(part)
@@ -167,9 +166,7 @@ def publish_report_views(spark: SparkSession, tables_dir: str, out_dir: str, as_
     shop = Shop(spark, tables_dir, materialized=True)
     paths = {}
     for name, df in report_frames(shop, as_of).items():
-        path = os.path.join(out_dir, "reports", name)
-        write_table(df, path)
-        paths[name] = path
+        paths[name] = write_table(df, os.path.join(out_dir, "reports", name))
     register_views(spark, paths)
     out = None
     for name in REPORT_VIEWS:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -129,19 +133,59 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a table as Parquet, replacing whatever the location held."""
-    writer = df.write.mode("overwrite")
+VERSIONS = "_versions"
+
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and make it the
+    current version; returns the folder of the new version.
+
+    Nothing is deleted: earlier versions stay where they are, and
+    ``read_current`` / ``current_path`` read only the newest one, so a rerun
+    replaces the table for every reader without removing files.
+    """
+    spark = df.sparkSession
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"version={stamp}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(path, version)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(target)
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(os.path.join(path, VERSIONS))
+    return target
+
+
+def current_path(spark: SparkSession, path: str) -> str:
+    """Folder of the newest version of a table written by ``write_table``."""
+    latest = spark.read.parquet(os.path.join(path, VERSIONS)).agg(F.max("version")).first()[0]
+    return os.path.join(path, latest)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(current_path(spark, path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked through Spark's file sources."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    Used for micro-batch outputs: a replayed batch produces the same rows,
+    so a committed folder (with its ``_SUCCESS`` marker) is left as it is.
+    """
+    if not path_exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        df.write.mode("append").parquet(path)
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Persist cleaned tables as ``<out_dir>/<name>.parquet``; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        path = table_path(out_dir, name)
-        write_table(df, path)
-        paths[name] = path
-    return paths
+    """Persist cleaned tables as new versions of ``<out_dir>/<name>.parquet``;
+    returns the folders written."""
+    return {name: write_table(df, table_path(out_dir, name)) for name, df in tables.items()}

@@ -3,8 +3,9 @@
 Every job reads Parquet files from a source folder as they appear, keeps its
 progress in a checkpoint folder, and writes each micro-batch to a folder
 named after the batch id. A batch that is replayed after a failure rewrites
-the same folder, so output is exactly once: a stop and restart from the
-checkpoint gives the same tables as one uninterrupted run.
+the same folder (left as it is when already complete), so output is
+exactly once: a stop and restart from the checkpoint gives the same tables
+as one uninterrupted run.
 
 Repeated order ids are dropped with per-order streaming state (first
 arrival wins), kept by the RocksDB state store so that state lives on the
@@ -25,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsmith.functions.bands import region_of, spending_band
 from shopsmith.functions.text import proper_case
-from shopsmith.sources.tables import SCHEMAS
+from shopsmith.sources.tables import SCHEMAS, write_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_LATE_AFTER = dt.timedelta(days=7)
@@ -109,9 +110,8 @@ def ingest_order_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         path = batch_path(orders_root, batch_id)
-        batch.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        written.where("is_late").write.mode("overwrite").parquet(batch_path(late_root, batch_id))
+        write_once(batch, path)
+        write_once(spark.read.parquet(path).where("is_late"), batch_path(late_root, batch_id))
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return spark.read.parquet(orders_root).drop("batch")
@@ -135,10 +135,11 @@ def daily_sales_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counted = F.col("create_date").isNotNull() & ~is_late(late_after)
-        batch.where(~counted).write.mode("overwrite").parquet(batch_path(late_root, batch_id))
-        batch.where(counted).groupBy(F.to_date("create_date").alias("day")).agg(
+        write_once(batch.where(~counted), batch_path(late_root, batch_id))
+        daily = batch.where(counted).groupBy(F.to_date("create_date").alias("day")).agg(
             F.count("*").alias("orders"), F.sum("total").alias("revenue")
-        ).write.mode("overwrite").parquet(batch_path(parts_root, batch_id))
+        )
+        write_once(daily, batch_path(parts_root, batch_id))
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return daily_sales_table(spark, parts_root)
@@ -161,9 +162,8 @@ def region_sales_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         region = region_of(proper_case(F.col("shipping_province_city")))
-        batch.groupBy(region.alias("region")).agg(
-            F.count("*").alias("orders"), F.sum("total").alias("revenue")
-        ).write.mode("overwrite").parquet(batch_path(parts_root, batch_id))
+        parts = batch.groupBy(region.alias("region")).agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
+        write_once(parts, batch_path(parts_root, batch_id))
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return (
@@ -208,7 +208,7 @@ def _upsert_partner_state(spark: SparkSession, state_root: str, batch: DataFrame
             F.sum("priced").alias("priced"),
             F.max("last_purchase_date").alias("last_purchase_date"),
         )
-    merged.write.mode("overwrite").parquet(batch_path(state_root, batch_id))
+    write_once(merged, batch_path(state_root, batch_id))
 
 
 def partner_state_stream(
@@ -272,13 +272,9 @@ def enriched_lines_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         path = batch_path(lines_root, batch_id)
-        batch.select("order_id", "product_id", "quantity", "total", "product_name", "category", "_known").write.mode(
-            "overwrite"
-        ).parquet(path)
-        written = spark.read.parquet(path)
-        written.where(F.col("product_id").isNotNull() & F.col("_known").isNull()).drop("_known").write.mode(
-            "overwrite"
-        ).parquet(batch_path(unknown_root, batch_id))
+        write_once(batch.select("order_id", "product_id", "quantity", "total", "product_name", "category", "_known"), path)
+        unknown = spark.read.parquet(path).where(F.col("product_id").isNotNull() & F.col("_known").isNull())
+        write_once(unknown.drop("_known"), batch_path(unknown_root, batch_id))
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return spark.read.parquet(lines_root).select(

@@ -11,7 +11,7 @@ from shopsmith.operators import text_cleaning
 from shopsmith.operators.corrections import apply_corrections
 from shopsmith.plans import jobs, pipeline
 from shopsmith.plans.shop import Shop
-from shopsmith.sources.tables import SHOP_TABLES, load_tables, table_path
+from shopsmith.sources.tables import SHOP_TABLES, load_tables, read_current, table_path
 
 
 def test_clean_partner_info_properties(spark, mid_dir):
@@ -56,7 +56,8 @@ def test_ingest_lands_quarantines_and_reruns(spark, small_dir):
     raw = load_tables(spark, small_dir)
     for name, r in first.items():
         assert r.rows_read == raw[name].count() == r.rows_written + r.rows_quarantined
-    assert spark.read.parquet(table_path(os.path.join(out, "landing"), "shop_order")).count() == first["shop_order"].rows_written
+    landed = read_current(spark, table_path(os.path.join(out, "landing"), "shop_order"))
+    assert landed.count() == first["shop_order"].rows_written
 
 
 def test_ingest_fails_on_schema_mismatch(spark, small_dir):
