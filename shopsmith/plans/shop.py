@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsmith.operators.address import clean_shipping_address
 from shopsmith.operators.dedupe import dedupe_order_details, dedupe_partner_info, dedupe_shop_orders
-from shopsmith.sources.checkpoints import materialize
+from shopsmith.sources.checkpoints import materialize_table
 from shopsmith.sources.tables import SHOP_TABLES, read_table
 
 
@@ -27,9 +27,9 @@ class Shop:
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """With ``materialized``, write a deduplicated table once to the
-        checkpoint folder so that jobs producing several outputs do not
-        repeat its shuffle."""
-        return materialize(df) if self.materialized else df
+        checkpoint folder (as Parquet) so that jobs producing several
+        outputs do not repeat its shuffle."""
+        return materialize_table(df) if self.materialized else df
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
