@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shopsmith.functions.money import zero_total
 
 from shopsmith.functions.bands import customer_type, region_of, spending_band
-from shopsmith.functions.dates import AsOf, age_group, as_of_date, exact_age
+from shopsmith.functions.dates import AsOf, age_group, as_of_date, as_of_ts, exact_age
 from shopsmith.functions.text import proper_case
 from shopsmith.operators.quantiles import values_at_ranks
 from shopsmith.sources.checkpoints import materialize
@@ -60,6 +60,44 @@ def partner_order_stats(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
     )
 
 
+def customer_lifetime_value(
+    orders: DataFrame, as_of: AsOf = None, horizon_days: int = 365, min_tenure_days: int = 90
+) -> DataFrame:
+    """Run-rate value of each known buyer over the next ``horizon_days``.
+
+    From the buyer's orders dated at or before as_of: the purchase rate is
+    orders per day since the first order, over at least ``min_tenure_days``
+    (so a buyer first seen last week is not credited with daily orders for a
+    year); the order value is the mean of the priced orders. Expected orders
+    are rate times horizon, expected revenue is expected orders times the
+    average order value (NULL without a priced order). One grouped
+    aggregate, partially aggregated before the shuffle.
+    """
+    known = orders.where(
+        F.col("partner_id").isNotNull()
+        & F.col("create_date").isNotNull()
+        & (F.col("create_date") <= as_of_ts(as_of))
+    )
+    per = known.groupBy("partner_id").agg(
+        F.count("*").alias("orders"),
+        F.min("create_date").alias("first_purchase_date"),
+        F.max("create_date").alias("last_purchase_date"),
+        F.avg("total").cast("double").alias("avg_order_value"),
+    )
+    tenure = F.datediff(as_of_date(as_of), F.to_date(F.col("first_purchase_date")))
+    expected = F.col("orders") / F.greatest(F.col("tenure_days"), F.lit(min_tenure_days)) * F.lit(float(horizon_days))
+    return per.withColumn("tenure_days", tenure).select(
+        "partner_id",
+        "orders",
+        "first_purchase_date",
+        "last_purchase_date",
+        "tenure_days",
+        "avg_order_value",
+        expected.alias("expected_orders"),
+        (expected * F.col("avg_order_value")).alias("expected_revenue"),
+    )
+
+
 def customer_spending(orders: DataFrame) -> DataFrame:
     """Total spent per partner and its spending band (NULL total in the top band)."""
     total = F.sum("total")

@@ -497,7 +497,31 @@ SELECT l.product_id, p.product_name, count(*) AS lines, count(*) FILTER (WHERE l
        CAST(count(*) FILTER (WHERE l.quantity < 0) AS DOUBLE) / count(*) AS return_rate
 FROM l JOIN product p ON p.product_id = l.product_id GROUP BY ALL"""
 
+RETURN_RATE_BY_PRODUCT_SQL = f"""WITH {ORDERS}, {LINES}
+SELECT l.product_id, p.product_name, CAST(date_trunc('month', o.create_date) AS DATE) AS period, count(*) AS lines,
+       count(*) FILTER (WHERE l.quantity < 0) AS return_lines,
+       coalesce(sum(-l.quantity) FILTER (WHERE l.quantity < 0), 0) AS returned_items,
+       coalesce(sum(-l.total) FILTER (WHERE l.quantity < 0), 0) AS refunded,
+       CAST(count(*) FILTER (WHERE l.quantity < 0) AS DOUBLE) / count(*) AS return_rate
+FROM l JOIN o ON o.order_id = l.order_id JOIN product p ON p.product_id = l.product_id
+WHERE o.create_date IS NOT NULL
+GROUP BY ALL"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {ORDERS}, per AS (
+  SELECT partner_id, count(*) AS orders, min(create_date) AS first_purchase_date,
+         max(create_date) AS last_purchase_date, CAST(avg(total) AS DOUBLE) AS avg_order_value
+  FROM o WHERE partner_id IS NOT NULL AND create_date IS NOT NULL AND create_date <= {AS_OF}
+  GROUP BY partner_id)
+SELECT partner_id, orders, first_purchase_date, last_purchase_date,
+       date_diff('day', CAST(first_purchase_date AS DATE), {AS_OF_DATE}) AS tenure_days, avg_order_value,
+       orders / greatest(date_diff('day', CAST(first_purchase_date AS DATE), {AS_OF_DATE}), 90) * 365.0 AS expected_orders,
+       orders / greatest(date_diff('day', CAST(first_purchase_date AS DATE), {AS_OF_DATE}), 90) * 365.0 * avg_order_value
+         AS expected_revenue
+FROM per"""
+
 SQL: dict[str, str] = {
+    "return_rate_by_product": RETURN_RATE_BY_PRODUCT_SQL,
+    "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "product_returns": PRODUCT_RETURNS_SQL,
     "table_profile": TABLE_PROFILE_SQL,
     "validate_relationships": VALIDATE_RELATIONSHIPS_SQL,

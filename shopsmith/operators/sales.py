@@ -256,3 +256,29 @@ def product_returns(lines: DataFrame, product: DataFrame) -> DataFrame:
         .withColumn("return_rate", F.col("return_lines") / F.col("lines"))
         .select("product_id", "product_name", "lines", "return_lines", "returned_items", "refunded", "return_rate")
     )
+
+
+def return_rate_by_product(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
+    """Returns per catalogue product and calendar month of the order: lines,
+    return lines (negative quantity), returned items, refunded amount and
+    the share of lines that are returns, to follow whether a product comes
+    back more often over time. Lines are aggregated to (product, month)
+    before the catalogue join."""
+    is_return = F.col("quantity") < 0
+    j = lines_with_orders(lines, _dated(orders), ["create_date"])
+    per = j.groupBy("product_id", month_start(F.col("create_date")).alias("period")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_return).alias("return_lines"),
+        F.coalesce(F.sum(F.when(is_return, -F.col("quantity"))), F.lit(0)).cast("long").alias("returned_items"),
+        F.coalesce(F.sum(F.when(is_return, -F.col("total"))), zero_total()).cast("decimal(28,2)").alias("refunded"),
+    )
+    return per.join(product.select("product_id", "product_name"), "product_id", "inner").select(
+        "product_id",
+        "product_name",
+        "period",
+        "lines",
+        "return_lines",
+        "returned_items",
+        "refunded",
+        (F.col("return_lines") / F.col("lines")).alias("return_rate"),
+    )

@@ -392,3 +392,12 @@ def sales_forecast(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
 def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
     return sales.product_returns(shop.lines, shop.product)
+
+
+def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shop = Shop(spark, tables_dir)
+    return sales.return_rate_by_product(shop.lines, shop.orders, shop.product)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    return customers.customer_lifetime_value(Shop(spark, tables_dir).orders, as_of)
