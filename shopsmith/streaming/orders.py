@@ -30,6 +30,9 @@ from shopsmith.sources.tables import SCHEMAS, write_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_LATE_AFTER = dt.timedelta(days=7)
+# Files taken per micro-batch: a backlog is worked off in bounded batches
+# (and state checkpointed between them) instead of one batch of everything.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -99,7 +102,7 @@ def ingest_order_stream(
     source: str,
     out_dir: str,
     late_after: dt.timedelta = DEFAULT_LATE_AFTER,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Append first arrivals to ``out_dir/orders`` with an ``is_late`` flag,
     copy late ones to ``out_dir/late``, and return the order table."""
@@ -125,7 +128,7 @@ def daily_sales_stream(
     source: str,
     out_dir: str,
     late_after: dt.timedelta = DEFAULT_LATE_AFTER,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Daily orders and revenue from first arrivals loaded within
     ``late_after`` of their order time; later ones go to ``out_dir/late``.
@@ -154,7 +157,7 @@ def daily_sales_table(spark: SparkSession, parts_root: str) -> DataFrame:
 
 
 def region_sales_stream(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Running orders and revenue per region of the proper-cased province."""
     parts_root = os.path.join(out_dir, "region_parts")
@@ -212,7 +215,7 @@ def _upsert_partner_state(spark: SparkSession, state_root: str, batch: DataFrame
 
 
 def partner_state_stream(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Maintain the per-partner state table (orders, spend, last purchase)
     from first arrivals and return its latest version."""
@@ -231,7 +234,7 @@ def partner_state_stream(
 
 
 def customer_spending_stream(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Live per-partner order count, spend and last purchase."""
     state = partner_state_stream(spark, source, out_dir, max_files_per_trigger)
@@ -239,7 +242,7 @@ def customer_spending_stream(
 
 
 def incremental_customer_spending(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Per-partner spending table kept current batch by batch, with bands."""
     state = partner_state_stream(spark, source, out_dir, max_files_per_trigger)
@@ -258,7 +261,7 @@ def enriched_lines_stream(
     source: str,
     product: DataFrame,
     out_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Attach product name and category to every streamed line (repeats
     kept); lines whose product id is unknown also go to ``out_dir/unknown``."""
