@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopsmith.functions.dates import AsOf
@@ -92,7 +92,13 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     before anything is written; any difference fails the run. Rows without
     a key go to ``out_dir/quarantine`` (table name plus the row as JSON); all
     other rows are landed unchanged, repeats included. A rerun writes new
-    current versions of the landing tables (see ``write_table``).
+    current versions of the landing and quarantine tables (see
+    ``write_table``).
+
+    Each raw table is scanned once: the rows read and the rows without a key
+    are counted while the landing table is written (``DataFrame.observe``),
+    and only a table that has rows without a key is scanned again for its
+    quarantine rows. Returns one row per table with the three counts.
     """
     found = {t: spark.read.parquet(table_path(tables_dir, t)) for t in SHOP_TABLES}
     problems = {t: schema_mismatches(df.schema, SCHEMAS[t]) for t, df in found.items()}
@@ -100,33 +106,20 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     if problems:
         raise ValueError(f"schema mismatch: {problems}")
     landing = os.path.join(out_dir, "landing")
-    quarantine_parts = []
-    landed = {}
+    quarantine = spark.createDataFrame([], "table_name string, row string")
+    counts = []
     for t, df in found.items():
-        landed[t] = write_table(df.where(~bad_key(t)), table_path(landing, t))
-        quarantine_parts.append(
-            df.where(bad_key(t)).select(F.lit(t).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
-        )
-    quarantine = quarantine_parts[0]
-    for q in quarantine_parts[1:]:
-        quarantine = quarantine.unionByName(q)
-    qpath = write_table(quarantine, os.path.join(out_dir, "quarantine"), partition_by=("table_name",))
-    q_counts = spark.read.parquet(qpath).groupBy("table_name").agg(F.count("*").alias("rows_quarantined"))
-    written = None
-    for t in SHOP_TABLES:
-        part = spark.read.parquet(landed[t]).agg(F.count("*").alias("rows_written")).select(
-            F.lit(t).alias("table_name"), "rows_written"
-        )
-        written = part if written is None else written.unionByName(part)
-    return (
-        written.join(q_counts, "table_name", "left")
-        .select(
-            "table_name",
-            (F.col("rows_written") + F.coalesce("rows_quarantined", F.lit(0))).alias("rows_read"),
-            "rows_written",
-            F.coalesce("rows_quarantined", F.lit(0)).cast("long").alias("rows_quarantined"),
-        )
-    )
+        seen = Observation()
+        observed = df.observe(seen, F.count("*").alias("read"), F.count_if(bad_key(t)).alias("bad"))
+        write_table(observed.where(~bad_key(t)), table_path(landing, t))
+        read, bad = seen.get["read"], seen.get["bad"]
+        if bad:
+            quarantine = quarantine.unionByName(
+                df.where(bad_key(t)).select(F.lit(t).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))
+            )
+        counts.append((t, read, read - bad, bad))
+    write_table(quarantine, os.path.join(out_dir, "quarantine"), partition_by=("table_name",))
+    return spark.createDataFrame(counts, "table_name string, rows_read long, rows_written long, rows_quarantined long")
 
 
 REPORT_VIEWS = (

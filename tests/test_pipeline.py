@@ -60,6 +60,23 @@ def test_ingest_lands_quarantines_and_reruns(spark, small_dir):
     assert landed.count() == first["shop_order"].rows_written
 
 
+def test_ingest_quarantines_rows_without_keys(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = {r.table_name: r for r in pipeline.ingest_shop_tables(spark, odd, out).collect()}
+    keys = {"product": ["product_id"], "partner": ["partner_id"], "partner_info": ["partner_id"],
+            "shop_order": ["order_id"], "order_detail": ["order_id", "product_id"], "record_fixes": ["fix_id"]}
+    quarantine = read_current(spark, os.path.join(out, "quarantine"))
+    for name, df in load_tables(spark, odd).items():
+        rows = df.select(*keys[name]).collect()
+        bad = sum(1 for r in rows if any(v is None or (isinstance(v, str) and not v.strip(" ")) for v in r))
+        assert (counts[name].rows_read, counts[name].rows_quarantined) == (len(rows), bad), name
+        assert quarantine.where(F.col("table_name") == name).count() == bad, name
+        landed = read_current(spark, table_path(os.path.join(out, "landing"), name))
+        assert landed.count() == len(rows) - bad, name
+    assert sum(r.rows_quarantined for r in counts.values()) > 0
+
+
 def test_ingest_fails_on_schema_mismatch(spark, small_dir):
     src = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _copy_tables(spark, small_dir, src, {"partner": lambda df: df.withColumn("is_customer", F.col("is_customer").cast("string"))})
