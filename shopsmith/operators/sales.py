@@ -29,14 +29,20 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame, order_cols: list[str]
 
 
 def product_sales(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
-    """Quantity and line revenue per product, buyer and shipping province."""
-    j = lines_with_orders(lines, orders, ["partner_id", "shipping_province_city"]).join(
-        product.select("product_id", "product_name"), "product_id", "inner"
-    )
-    return j.groupBy("product_id", "product_name", "partner_id", "shipping_province_city").agg(
+    """Quantity and line revenue per product, buyer and shipping province.
+
+    Lines are summed to that grain before the catalogue join (product ids are
+    unique in the catalogue), so a best seller meets the catalogue as a
+    handful of grouped rows instead of as every line it is on.
+    """
+    j = lines_with_orders(lines, orders, ["partner_id", "shipping_province_city"])
+    per = j.groupBy("product_id", "partner_id", "shipping_province_city").agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("total").alias("total_revenue"),
     )
+    return per.join(product.select("product_id", "product_name"), "product_id", "inner").select(
+        "product_id", "product_name", "partner_id", "shipping_province_city", "total_quantity", "total_revenue"
+    )
 
 
 def sales_overview(orders: DataFrame) -> DataFrame:
@@ -112,12 +118,11 @@ def category_performance(lines: DataFrame, product: DataFrame) -> DataFrame:
 def product_month_revenue(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue per catalogue product and calendar month (0 when every line
     total is NULL)."""
-    j = lines_with_orders(lines, _dated(orders), ["create_date"]).join(
-        product.select("product_id"), "product_id", "left_semi"
-    )
-    return j.groupBy("product_id", month_start(F.col("create_date")).alias("period")).agg(
+    j = lines_with_orders(lines, _dated(orders), ["create_date"])
+    per = j.groupBy("product_id", month_start(F.col("create_date")).alias("period")).agg(
         F.coalesce(F.sum("total"), zero_total()).alias("revenue")
     )
+    return per.join(product.select("product_id"), "product_id", "left_semi")
 
 
 def product_consistency(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
