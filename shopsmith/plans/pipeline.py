@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsmith.functions.dates import AsOf
@@ -95,10 +95,11 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     current versions of the landing and quarantine tables (see
     ``write_table``).
 
-    Each raw table is scanned once: the rows read and the rows without a key
-    are counted while the landing table is written (``DataFrame.observe``),
-    and only a table that has rows without a key is scanned again for its
-    quarantine rows. Returns one row per table with the three counts.
+    Each raw table is read in full once, for its landing write. The rows
+    read and the rows without a key are counted first from the key columns
+    alone (Parquet column pruning), and only a table that has rows without a
+    key is scanned again for its quarantine rows. Returns one row per table
+    with the three counts.
     """
     found = {t: spark.read.parquet(table_path(tables_dir, t)) for t in SHOP_TABLES}
     problems = {t: schema_mismatches(df.schema, SCHEMAS[t]) for t, df in found.items()}
@@ -109,10 +110,8 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     quarantine = spark.createDataFrame([], "table_name string, row string")
     counts = []
     for t, df in found.items():
-        seen = Observation()
-        observed = df.observe(seen, F.count("*").alias("read"), F.count_if(bad_key(t)).alias("bad"))
-        write_table(observed.where(~bad_key(t)), table_path(landing, t))
-        read, bad = seen.get["read"], seen.get["bad"]
+        read, bad = df.agg(F.count("*"), F.count_if(bad_key(t))).first()
+        write_table(df.where(~bad_key(t)), table_path(landing, t))
         if bad:
             quarantine = quarantine.unionByName(
                 df.where(bad_key(t)).select(F.lit(t).alias("table_name"), F.to_json(F.struct(*df.columns)).alias("row"))

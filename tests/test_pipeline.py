@@ -95,3 +95,9 @@ def test_publish_report_views(spark, small_dir):
         assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == counts[name]
     again = {r.view_name: r.row_count for r in pipeline.publish_report_views(spark, small_dir, out).collect()}
     assert again == counts
+
+
+def test_models_still_score_after_ingest_in_the_same_session(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pipeline.ingest_shop_tables(spark, small_dir, out).collect()
+    assert jobs.churn_propensity(spark, small_dir).count() > 0
