@@ -8,9 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopsmith.functions.bands import spending_band
 from shopsmith.functions.dates import AsOf
 from shopsmith.operators import address, corrections, customers, demographics, sales, text_cleaning
 from shopsmith.plans.shop import Shop
+from shopsmith.sources.checkpoints import materialize
 from shopsmith.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, schema_mismatches, table_path, write_table
 
 PARTNER_COLUMNS = list(SCHEMAS["partner_info"].fieldNames()) + ["age"]
@@ -133,14 +135,22 @@ REPORT_VIEWS = (
 
 
 def report_frames(shop: Shop, as_of: AsOf = None) -> dict[str, DataFrame]:
-    """The seven report tables of the dashboard."""
+    """The seven report tables of the dashboard.
+
+    The four per-partner tables (spending, frequency, monetary, recency) are
+    projections of one per-partner aggregate, checkpointed once, so the
+    order headers are grouped by partner once rather than four times.
+    """
+    stats = materialize(customers.partner_order_stats(shop.orders, as_of))
     return {
         "customer_clean": customers.customer_clean(shop.info, shop.partner, as_of),
-        "customer_spending": customers.customer_spending(shop.orders),
-        "customer_order_frequency": customers.customer_order_frequency(shop.orders),
+        "customer_spending": stats.select(
+            "partner_id", F.col("monetary").alias("total_spent"), spending_band(F.col("monetary")).alias("spending_group")
+        ),
+        "customer_order_frequency": stats.select("partner_id", "order_frequency"),
         "order_region": address.order_region(shop.clean_orders),
-        "customer_monetary": customers.customer_monetary(shop.orders),
-        "customer_recency": customers.customer_recency(shop.orders, as_of),
+        "customer_monetary": stats.select("partner_id", "monetary"),
+        "customer_recency": stats.select("partner_id", "last_purchase_date", "recency_days"),
         "product_sales": sales.product_sales(shop.lines, shop.clean_orders, shop.product),
     }
 

@@ -91,7 +91,11 @@ def test_publish_report_views(spark, small_dir):
     counts = {r.view_name: r.row_count for r in pipeline.publish_report_views(spark, small_dir, out).collect()}
     assert sorted(counts) == sorted(pipeline.REPORT_VIEWS)
     for name in pipeline.REPORT_VIEWS:
-        assert counts[name] == getattr(jobs, name)(spark, small_dir).count(), name
+        expected = getattr(jobs, name)(spark, small_dir)
+        published = spark.table(name)
+        assert published.columns == expected.columns, name
+        assert counts[name] == expected.count(), name
+        assert published.exceptAll(expected).count() == 0 and expected.exceptAll(published).count() == 0, name
         assert spark.sql(f"SELECT count(*) FROM {name}").first()[0] == counts[name]
     again = {r.view_name: r.row_count for r in pipeline.publish_report_views(spark, small_dir, out).collect()}
     assert again == counts
