@@ -163,13 +163,16 @@ def age_group_distribution(clean: DataFrame) -> DataFrame:
     return clean.groupBy("age_group", "customer_type").agg(F.count("*").alias("customers"))
 
 
-def age_group_spending(clean: DataFrame, orders: DataFrame) -> DataFrame:
-    """Customers, buyers, orders, revenue and revenue per buyer per age group."""
+def segment_spending(clean: DataFrame, orders: DataFrame, segment: str) -> DataFrame:
+    """Customers, buyers, orders, revenue and revenue per buyer for each
+    value of a column of the clean customer view. Orders are reduced to one
+    row per partner first, so the join and the grouping run at customer
+    grain."""
     stats = partner_order_stats(orders)
-    j = clean.select("partner_id", "age_group").join(stats, "partner_id", "left")
+    j = clean.select("partner_id", segment).join(stats, "partner_id", "left")
     revenue = F.coalesce(F.sum("monetary"), zero_total()).cast("decimal(28,2)")
     buyers = F.count("order_frequency")
-    return j.groupBy("age_group").agg(
+    return j.groupBy(segment).agg(
         F.count("*").alias("customers"),
         buyers.alias("buyers"),
         F.coalesce(F.sum("order_frequency"), F.lit(0)).cast("long").alias("orders"),
@@ -178,6 +181,18 @@ def age_group_spending(clean: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def age_group_spending(clean: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, buyers, orders, revenue and revenue per buyer per age group."""
+    return segment_spending(clean, orders, "age_group")
+
+
+def gender_spending(clean: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers, buyers, orders, revenue and revenue per buyer per gender
+    code. Give it the clean view built from repaired genders (invalid and
+    missing codes replaced by the mode), so every customer has a code."""
+    return segment_spending(clean, orders, "gender")
+
+
 def customer_type_sales(clean: DataFrame, orders: DataFrame) -> DataFrame:
     """Buyers, orders, revenue and average order value for B2B and B2C."""
     stats = partner_order_stats(orders)

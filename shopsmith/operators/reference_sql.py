@@ -519,7 +519,17 @@ SELECT partner_id, orders, first_purchase_date, last_purchase_date,
          AS expected_revenue
 FROM per"""
 
+GENDER_SPENDING_SQL = f"""WITH {INFO}, {ORDERS}, {STATS},
+m AS (SELECT gender FROM pi WHERE gender IN (0, 1) GROUP BY gender ORDER BY count(*) DESC, gender LIMIT 1),
+c AS (SELECT pi.partner_id, CASE WHEN pi.gender IN (0, 1) THEN pi.gender ELSE (SELECT gender FROM m) END AS gender
+      FROM pi JOIN partner p ON p.partner_id = pi.partner_id WHERE p.is_customer = 1 AND p.is_supplier = 0)
+SELECT c.gender, count(*) AS customers, count(st.n) AS buyers, coalesce(sum(st.n), 0) AS orders,
+       coalesce(sum(st.monetary), 0) AS revenue,
+       CASE WHEN count(st.n) > 0 THEN CAST(coalesce(sum(st.monetary), 0) AS DOUBLE) / count(st.n) END AS revenue_per_buyer
+FROM c LEFT JOIN st ON st.partner_id = c.partner_id GROUP BY c.gender"""
+
 SQL: dict[str, str] = {
+    "gender_spending": GENDER_SPENDING_SQL,
     "return_rate_by_product": RETURN_RATE_BY_PRODUCT_SQL,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,
     "product_returns": PRODUCT_RETURNS_SQL,

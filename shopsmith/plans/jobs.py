@@ -401,3 +401,9 @@ def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     return customers.customer_lifetime_value(Shop(spark, tables_dir).orders, as_of)
+
+
+def gender_spending(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    shop = Shop(spark, tables_dir)
+    clean = customers.customer_clean(demographics.impute_gender(shop.info), shop.partner, as_of)
+    return customers.gender_spending(clean, shop.orders)
