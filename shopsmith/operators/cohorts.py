@@ -96,3 +96,21 @@ def repeat_purchase_rate(orders: DataFrame) -> DataFrame:
     _, (a, b) = mid
     median = None if a is None else (a + b) / 2
     return rate.select("buyers", "repeat_buyers", "repeat_rate", F.lit(median).cast("double").alias("median_days_to_second"))
+
+
+def reactivated_customers(orders: DataFrame, gap_days: int = 180) -> DataFrame:
+    """Per month: known buyers who ordered again after more than
+    ``gap_days`` days without an order, and their mean gap in days.
+
+    Orders are first reduced to distinct (partner, order day), so the
+    per-partner window holds at most one row per calendar day however many
+    orders a partner places. A buyer can come back at most once within any
+    ``gap_days`` span, so each month counts a buyer at most once.
+    """
+    days = _known_dated(orders).select("partner_id", F.to_date("create_date").alias("day")).distinct()
+    previous = F.lag("day").over(Window.partitionBy("partner_id").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff(F.col("day"), previous)).where(F.col("gap") > gap_days)
+    return gaps.groupBy(month_start(F.col("day")).alias("period")).agg(
+        F.count("*").alias("reactivated_buyers"),
+        F.avg("gap").alias("avg_gap_days"),
+    )

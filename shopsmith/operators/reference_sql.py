@@ -528,7 +528,15 @@ SELECT c.gender, count(*) AS customers, count(st.n) AS buyers, coalesce(sum(st.n
        CASE WHEN count(st.n) > 0 THEN CAST(coalesce(sum(st.monetary), 0) AS DOUBLE) / count(st.n) END AS revenue_per_buyer
 FROM c LEFT JOIN st ON st.partner_id = c.partner_id GROUP BY c.gender"""
 
+REACTIVATED_CUSTOMERS_SQL = f"""WITH {ORDERS},
+d AS (SELECT DISTINCT partner_id, CAST(create_date AS DATE) AS day FROM o
+      WHERE partner_id IS NOT NULL AND create_date IS NOT NULL),
+g AS (SELECT day, day - lag(day) OVER (PARTITION BY partner_id ORDER BY day) AS gap FROM d)
+SELECT CAST(date_trunc('month', day) AS DATE) AS period, count(*) AS reactivated_buyers, avg(gap) AS avg_gap_days
+FROM g WHERE gap > 180 GROUP BY 1"""
+
 SQL: dict[str, str] = {
+    "reactivated_customers": REACTIVATED_CUSTOMERS_SQL,
     "gender_spending": GENDER_SPENDING_SQL,
     "return_rate_by_product": RETURN_RATE_BY_PRODUCT_SQL,
     "customer_lifetime_value": CUSTOMER_LIFETIME_VALUE_SQL,

@@ -407,3 +407,7 @@ def gender_spending(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
     shop = Shop(spark, tables_dir)
     clean = customers.customer_clean(demographics.impute_gender(shop.info), shop.partner, as_of)
     return customers.gender_spending(clean, shop.orders)
+
+
+def reactivated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.reactivated_customers(Shop(spark, tables_dir).orders)
