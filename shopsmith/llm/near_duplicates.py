@@ -79,6 +79,11 @@ def variants(prints: DataFrame) -> DataFrame:
     return prints.select("fp", F.explode(F.array(*keys)).alias("variant"))
 
 
+def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether signed fingerprints differ in at most ``RADIUS`` bits."""
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= RADIUS
+
+
 def _bucket_links(members: np.ndarray) -> list[tuple[int, int]]:
     """Links that join what is connected in one bucket, fewer than its members."""
     links, left = [], members
@@ -86,7 +91,7 @@ def _bucket_links(members: np.ndarray) -> list[tuple[int, int]]:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
-            near = np.bitwise_count(at ^ left) <= RADIUS
+            near = _near(at, left)
             links += [(at, x) for x in left[near]]
             reached += list(left[near])
             left = left[~near]
@@ -107,7 +112,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         small = np.repeat(sizes <= SMALL_BUCKET, sizes)
         a, b = [], []
         for shift in range(1, int(sizes[sizes <= SMALL_BUCKET].max(initial=1))):
-            near = (key[shift:] == key[:-shift]) & small[shift:] & (np.bitwise_count(fp[shift:] ^ fp[:-shift]) <= RADIUS)
+            near = (key[shift:] == key[:-shift]) & small[shift:] & _near(fp[shift:], fp[:-shift])
             a.append(fp[:-shift][near])
             b.append(fp[shift:][near])
         for start, size in zip(starts[sizes > SMALL_BUCKET], sizes[sizes > SMALL_BUCKET]):
