@@ -38,20 +38,21 @@ def words_of(text: Column) -> Column:
 
 
 def _windows(items: DataFrame, item_col: str, text_col: str) -> DataFrame:
-    """``item``, ``window`` (its words) and ``size`` (words per shingle)."""
+    """``item``, ``words`` and ``window`` (their hash) of each window, and ``size`` (words per shingle)."""
     words = items.select(F.col(item_col).alias("item"), words_of(F.col(text_col)).alias("words")).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(WINDOW))
     starts = words.select("item", "words", length.alias("n"), F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("s"))
-    return starts.select("item", F.slice("words", F.col("s"), F.col("n")).alias("window"), F.least("n", F.lit(SHINGLE)).alias("size"))
+    inside = starts.select("item", F.slice("words", F.col("s"), F.col("n")).alias("words"), F.least("n", F.lit(SHINGLE)).alias("size"))
+    return inside.withColumn("window", F.xxhash64("words"))
 
 
 def _window_shingles(windows: DataFrame) -> DataFrame:
     """One row per shingle of each distinct window: its ``place`` and ``shingle`` hash."""
-    at = windows.select("window", "size").distinct().select(
-        "window", "size", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("size"))).alias("place")
+    at = windows.select("window", "words", "size").distinct().select(
+        "window", "words", "size", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))).alias("place")
     )
-    word = [F.when(F.col("size") > i, F.get("window", F.col("place") + i)) for i in range(SHINGLE)]
-    return at.select("window", F.size("window").alias("n"), "size", "place", F.xxhash64(*word).alias("shingle"))
+    word = [F.when(F.col("size") > i, F.get("words", F.col("place") + i)) for i in range(SHINGLE)]
+    return at.select("window", F.size("words").alias("n"), "size", "place", F.xxhash64(*word).alias("shingle"))
 
 
 def _occurrences(docs: DataFrame, shingles: DataFrame, size: int, every_doc: bool) -> DataFrame:

@@ -32,7 +32,7 @@ SAMPLE = 40_000
 LEAF = 512
 #: A query opens leaves until they hold this many times the sample, counted over all
 #: trees. Vectors without clusters in 64 dimensions need that for a recall above 0.9.
-SEARCH_SHARE = 1.0
+SEARCH_SHARE = 1.5
 #: Indexed vectors of a leaf that are ranked in one piece.
 CHUNK = 4096
 

@@ -29,6 +29,8 @@ TRAINING_DOCS = 12_000
 VOTERS = 400
 #: Entries must beat chance by this many nats to count as a sign of toxicity.
 EVIDENCE = 11.0
+#: How often the label model takes a given label to be right.
+GIVEN_ACCURACY = 0.95
 PREFIX_LETTERS = range(4, 10)
 TOXIC_FROM = 0.3
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -99,13 +101,14 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 25) -> np.nd
     Expectation maximisation estimates how often each voter fires in toxic
     and in clean documents. An abstention says nothing by itself; one more
     voter fires where all others abstain, and votes "clean". The ``given``
-    0/1 labels are two more voters of unknown accuracy, which tie the latent
-    label to toxicity instead of, say, the language. Voters that fire together beyond what the latent
+    0/1 labels are a voter of fixed accuracy, which ties the latent label to
+    toxicity instead of, say, the language. Voters that fire together beyond what the latent
     label explains are correlated; each one's evidence is divided by the
     summed correlation around it, so that repeats count once.
     """
-    votes = np.column_stack([votes, ~votes.any(axis=1), given == 1, given == 0]).astype(np.float64)
-    posterior = np.where(given == 1, 0.95, 0.05)
+    votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(np.float64)
+    trust = np.where(given == 1, 1, -1) * np.log(GIVEN_ACCURACY / (1 - GIVEN_ACCURACY))
+    posterior = np.where(given == 1, GIVEN_ACCURACY, 1 - GIVEN_ACCURACY)
     for _ in range(rounds):
         rates = []
         residual = np.zeros((votes.shape[1], votes.shape[1]))
@@ -118,7 +121,7 @@ def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 25) -> np.nd
         correlation = residual / np.outer(spread, spread)
         share = 1 / np.maximum(1, np.where(correlation > 0.3, correlation, 0).sum(axis=1))
         prior = posterior.mean()
-        odds = np.log(prior / (1 - prior)) + votes @ (np.log(rates[0] / rates[1]) * share)
+        odds = np.log(prior / (1 - prior)) + trust + votes @ (np.log(rates[0] / rates[1]) * share)
         updated = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         done = np.abs(updated - posterior).max() < 1e-4
         posterior = updated
