@@ -44,8 +44,9 @@ def test_training_without_both_labels(spark):
 def test_label_model_discounts_voters_that_repeat_each_other():
     draw = np.random.default_rng(0)
     truth = draw.random(4000) < 0.2
-    good = [(truth & (draw.random(4000) < 0.6)) | (draw.random(4000) < 0.01) for _ in range(5)]
-    noise = draw.random(4000) < 0.05
-    votes = np.column_stack([*good, noise, noise, noise]).astype(int)
-    given = np.where(draw.random(4000) < 0.04, ~truth, truth).astype(int)
-    assert ((label_model(votes, given) > 0.5) == truth).mean() > (given == truth).mean() + 0.01
+    good = [truth & (draw.random(4000) < 0.6) for _ in range(5)]
+    copied = (truth & (draw.random(4000) < 0.3)) | (draw.random(4000) < 0.02)
+    given = np.where(draw.random(4000) < 0.02, ~truth, truth).astype(int)
+    once, thrice = (label_model(np.column_stack([*good, *[copied] * n]).astype(int), given) for n in (1, 3))
+    assert np.abs(once - thrice).max() < 0.05
+    assert ((thrice > 0.5) == truth).mean() > 0.97
