@@ -228,7 +228,7 @@ def top_customers(orders: DataFrame, k: int = 100) -> DataFrame:
     top = monetary.orderBy(F.col("monetary").desc(), F.col("partner_id").asc()).limit(k)
     order = Window.orderBy(F.col("monetary").desc(), F.col("partner_id").asc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    share = F.col("monetary").cast("double") / total
+    share = F.try_divide(F.col("monetary").cast("double"), total)
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"),
         "partner_id",

@@ -34,6 +34,16 @@ def dedupe_order_details(details: DataFrame) -> DataFrame:
     return details.distinct()
 
 
+def dedupe_lines_by_order(details: DataFrame) -> DataFrame:
+    """Distinct lines that name an order, dealt out by ``order_id``.
+
+    For jobs that join lines to their orders: one shuffle by order serves
+    both the comparison of whole lines and the join. Lines without an order
+    can't join, and would all meet in one task.
+    """
+    return details.where(F.col("order_id").isNotNull()).repartition("order_id").distinct()
+
+
 def dedupe_partner_info(info: DataFrame) -> DataFrame:
     """Each distinct partner record once; copies share their partner_id."""
     return info.distinct()

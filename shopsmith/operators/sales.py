@@ -112,7 +112,7 @@ def category_performance(lines: DataFrame, product: DataFrame) -> DataFrame:
         F.sum("total_revenue").cast("decimal(28,2)").alias("total_revenue"),
     )
     grand = F.sum("total_revenue").over(Window.partitionBy())
-    return agg.withColumn("revenue_share", F.col("total_revenue").cast("double") / grand.cast("double"))
+    return agg.withColumn("revenue_share", F.try_divide(F.col("total_revenue").cast("double"), grand.cast("double")))
 
 
 def product_month_revenue(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsmith.functions.dates import AsOf
+from shopsmith.functions.sql_functions import PARTNER_CLEANING_QUERY, register_cleaning_functions
 from shopsmith.operators import (
     address,
     approx,
@@ -27,7 +28,7 @@ from shopsmith.operators import (
 )
 from shopsmith.plans import pipeline
 from shopsmith.plans.shop import Shop
-from shopsmith.sources.tables import output_root, table_path, write_table
+from shopsmith.sources.tables import SHOP_TABLES, output_root, table_path, write_table
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
@@ -42,7 +43,8 @@ def ingest_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.table_profile(Shop(spark, tables_dir).raw_tables())
+    """Rows and stored columns of the shop tables (also columns that no schema declares)."""
+    return quality.table_profile({t: spark.read.parquet(table_path(tables_dir, t)) for t in SHOP_TABLES})
 
 
 def validate_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +262,7 @@ def rfm_segments(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> Da
 
 def product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.product_sales(shop.lines, shop.clean_orders, shop.product)
+    return sales.product_sales(shop.order_lines, shop.clean_orders, shop.product)
 
 
 def sales_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,12 +285,12 @@ def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.product_consistency(shop.lines, shop.orders, shop.product)
+    return sales.product_consistency(shop.order_lines, shop.orders, shop.product)
 
 
 def product_monthly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.product_monthly_rank(shop.lines, shop.orders, shop.product)
+    return sales.product_monthly_rank(shop.order_lines, shop.orders, shop.product)
 
 
 def region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +303,7 @@ def region_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.category_monthly_sales(shop.lines, shop.orders, shop.product)
+    return sales.category_monthly_sales(shop.order_lines, shop.orders, shop.product)
 
 
 def sales_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,12 +312,12 @@ def sales_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_products_per_region(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.top_products_per_region(shop.lines, shop.clean_orders, shop.product, k)
+    return sales.top_products_per_region(shop.order_lines, shop.clean_orders, shop.product, k)
 
 
 def basket_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.basket_size_stats(shop.lines, shop.orders)
+    return sales.basket_size_stats(shop.order_lines, shop.orders)
 
 
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +331,7 @@ def unsold_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_line_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return quality.order_line_mismatch(shop.orders, shop.lines)
+    return quality.order_line_mismatch(shop.orders, shop.order_lines)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -396,7 +398,7 @@ def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_rate_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     shop = Shop(spark, tables_dir)
-    return sales.return_rate_by_product(shop.lines, shop.orders, shop.product)
+    return sales.return_rate_by_product(shop.order_lines, shop.orders, shop.product)
 
 
 def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -411,3 +413,9 @@ def gender_spending(spark: SparkSession, tables_dir: str, as_of: AsOf = None) ->
 
 def reactivated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.reactivated_customers(Shop(spark, tables_dir).orders)
+
+
+def sql_cleaning_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner's name and email, cleaned by functions that SQL queries can call."""
+    register_cleaning_functions(spark)
+    return spark.sql(PARTNER_CLEANING_QUERY, info=Shop(spark, tables_dir).info)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsmith.operators.address import clean_shipping_address
-from shopsmith.operators.dedupe import dedupe_order_details, dedupe_partner_info, dedupe_shop_orders
+from shopsmith.operators.dedupe import dedupe_lines_by_order, dedupe_order_details, dedupe_partner_info, dedupe_shop_orders
 from shopsmith.sources.checkpoints import materialize_table
 from shopsmith.sources.tables import SHOP_TABLES, read_table
 
@@ -26,9 +26,8 @@ class Shop:
         self.materialized = materialized
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """With ``materialized``, write a deduplicated table once to the
-        checkpoint folder (as Parquet) so that jobs producing several
-        outputs do not repeat its shuffle."""
+        """With ``materialized``, write the deduplicated orders once to the
+        checkpoint folder (as Parquet), for jobs that use them several times."""
         return materialize_table(df) if self.materialized else df
 
     def raw(self, name: str) -> DataFrame:
@@ -44,15 +43,20 @@ class Shop:
     @cached_property
     def clean_orders(self) -> DataFrame:
         """Deduplicated orders with proper-cased shipping addresses."""
-        return self._keep(clean_shipping_address(self.orders))
+        return clean_shipping_address(self.orders)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._keep(dedupe_order_details(self.raw("order_detail")))
+        return dedupe_order_details(self.raw("order_detail"))
+
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """Distinct lines for joins with orders; those without an order id are left out."""
+        return dedupe_lines_by_order(self.raw("order_detail"))
 
     @cached_property
     def info(self) -> DataFrame:
-        return self._keep(dedupe_partner_info(self.raw("partner_info")))
+        return dedupe_partner_info(self.raw("partner_info"))
 
     @cached_property
     def partner(self) -> DataFrame:

@@ -133,7 +133,8 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-VERSIONS = "_versions"
+#: Sub-folders that Spark skips when it lists a table's folder.
+VERSIONS, VERSION_LOG = "_versions", "_log"
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -142,47 +143,83 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
     Nothing is deleted: earlier versions stay where they are, and
     ``read_current`` / ``current_path`` read only the newest one, so a rerun
-    replaces the table for every reader without removing files.
+    replaces the table for every reader without removing files. The returned
+    folder holds the rows and columns of this run alone. The versions lie in
+    a sub-folder that Spark skips, so reading ``path`` itself fails instead
+    of mixing them. Old versions can be removed by age once no reader uses
+    them.
     """
     spark = df.sparkSession
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"version={stamp}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(path, version)
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(path, VERSIONS, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(os.path.join(path, VERSIONS))
+    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(os.path.join(path, VERSION_LOG))
     return target
 
 
 def current_path(spark: SparkSession, path: str) -> str:
     """Folder of the newest version of a table written by ``write_table``."""
-    latest = spark.read.parquet(os.path.join(path, VERSIONS)).agg(F.max("version")).first()[0]
-    return os.path.join(path, latest)
+    latest = spark.read.parquet(os.path.join(path, VERSION_LOG)).agg(F.max("version")).first()[0]
+    return os.path.join(path, VERSIONS, latest)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_path(spark, path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked through Spark's file sources."""
+COMMITS = "_commits"
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """Committed writes of a micro-batch table: ``batch`` and ``attempt``."""
+    schema = "batch bigint, attempt string"
     try:
-        spark.read.text(path)
-        return True
-    except AnalysisException:
-        return False
+        return spark.read.schema(schema).parquet(os.path.join(root, COMMITS))
+    except AnalysisException:  # nothing is committed yet
+        return spark.createDataFrame([], schema)
+
 
+def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder of a committed micro-batch, or None."""
+    found = _commits(spark, root).where(F.col("batch") == batch_id).agg(F.min("attempt")).first()[0]
+    return found and os.path.join(root, f"batch={batch_id}", f"attempt={found}")
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless a complete write is already there.
 
-    Used for micro-batch outputs: a replayed batch produces the same rows,
-    so a committed folder (with its ``_SUCCESS`` marker) is left as it is.
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write the output of a micro-batch exactly once; returns its folder.
+
+    Every attempt writes to a folder of its own and is committed by one row
+    in the table's commit log afterwards. A batch that is replayed after a
+    crash leaves what the broken attempt wrote where it is, and readers never
+    see it; a batch that was already committed is not written again.
     """
-    if not path_exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
-        df.write.mode("append").parquet(path)
+    spark = df.sparkSession
+    done = batch_path(spark, root, batch_id)
+    if done:
+        return done
+    attempt = f"a{uuid.uuid4().hex}"
+    target = os.path.join(root, f"batch={batch_id}", f"attempt={attempt}")
+    df.write.mode("errorifexists").parquet(target)
+    spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string").write.mode("append").parquet(
+        os.path.join(root, COMMITS)
+    )
+    return target
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of the committed micro-batches. The commit log has one short
+    row per batch, so joining it prunes the folders of broken attempts."""
+    commits = _commits(spark, root).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.option("basePath", root).parquet(root)
+    return rows.join(commits, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+
+
+def last_batch(spark: SparkSession, root: str) -> int | None:
+    return _commits(spark, root).agg(F.max("batch")).first()[0]
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:

@@ -1,10 +1,9 @@
 """Streaming jobs over arriving order headers and order lines.
 
 Every job reads Parquet files from a source folder as they appear, keeps its
-progress in a checkpoint folder, and writes each micro-batch to a folder
-named after the batch id. A batch that is replayed after a failure rewrites
-the same folder (left as it is when already complete), so output is
-exactly once: a stop and restart from the checkpoint gives the same tables
+progress in a checkpoint folder, and commits the output of each micro-batch
+once (see ``sources.tables.write_batch``). A batch that is replayed after a
+failure neither repeats nor loses rows: a stop and restart from the checkpoint gives the same tables
 as one uninterrupted run.
 
 Repeated order ids are dropped with per-order streaming state (first
@@ -21,12 +20,11 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsmith.functions.bands import region_of, spending_band
 from shopsmith.functions.text import proper_case
-from shopsmith.sources.tables import SCHEMAS, write_once
+from shopsmith.sources.tables import SCHEMAS, batch_path, last_batch, read_batches, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_LATE_AFTER = dt.timedelta(days=7)
@@ -75,10 +73,6 @@ def is_late(late_after: dt.timedelta = DEFAULT_LATE_AFTER):
     return F.col("create_date").isNull() | (delay > F.lit(micros))
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id:08d}")
-
-
 def _run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, then stop."""
     spark = stream.sparkSession
@@ -112,12 +106,11 @@ def ingest_order_stream(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        path = batch_path(orders_root, batch_id)
-        write_once(batch, path)
-        write_once(spark.read.parquet(path).where("is_late"), batch_path(late_root, batch_id))
+        path = write_batch(batch, orders_root, batch_id)
+        write_batch(spark.read.parquet(path).where("is_late"), late_root, batch_id)
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(orders_root).drop("batch")
+    return read_batches(spark, orders_root)
 
 
 # Aggregates maintained from the stream
@@ -138,11 +131,11 @@ def daily_sales_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counted = F.col("create_date").isNotNull() & ~is_late(late_after)
-        write_once(batch.where(~counted), batch_path(late_root, batch_id))
+        write_batch(batch.where(~counted), late_root, batch_id)
         daily = batch.where(counted).groupBy(F.to_date("create_date").alias("day")).agg(
             F.count("*").alias("orders"), F.sum("total").alias("revenue")
         )
-        write_once(daily, batch_path(parts_root, batch_id))
+        write_batch(daily, parts_root, batch_id)
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return daily_sales_table(spark, parts_root)
@@ -150,7 +143,7 @@ def daily_sales_stream(
 
 def daily_sales_table(spark: SparkSession, parts_root: str) -> DataFrame:
     return (
-        spark.read.parquet(parts_root)
+        read_batches(spark, parts_root)
         .groupBy("day")
         .agg(F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
     )
@@ -166,11 +159,11 @@ def region_sales_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         region = region_of(proper_case(F.col("shipping_province_city")))
         parts = batch.groupBy(region.alias("region")).agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
-        write_once(parts, batch_path(parts_root, batch_id))
+        write_batch(parts, parts_root, batch_id)
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return (
-        spark.read.parquet(parts_root)
+        read_batches(spark, parts_root)
         .groupBy("region")
         .agg(F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
     )
@@ -179,39 +172,34 @@ def region_sales_stream(
 # Per-partner state tables, updated in place batch by batch
 
 
-def _try_read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 PARTNER_STATE = "partner_id string, orders bigint, monetary decimal(28,2), priced bigint, last_purchase_date timestamp_ntz"
 
 
 def _upsert_partner_state(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> None:
     """Write state version ``batch_id``: the previous version with the
     partners touched by this batch updated. Untouched partners are copied
-    as they are; a replayed batch rewrites the same version."""
+    as they are. A missing previous version is an error: going on without it
+    would drop all earlier history."""
     delta = batch.groupBy("partner_id").agg(
         F.count("*").alias("orders"),
         F.sum("total").cast("decimal(28,2)").alias("monetary"),
         F.count("total").alias("priced"),
         F.max("create_date").alias("last_purchase_date"),
     )
-    old = _try_read(spark, batch_path(state_root, batch_id - 1), PARTNER_STATE) if batch_id > 0 else None
-    if old is None:
+    if batch_id == 0:
         merged = delta
     else:
-        both = old.unionByName(delta)
+        previous = batch_path(spark, state_root, batch_id - 1)
+        if previous is None:
+            raise RuntimeError(f"partner state of batch {batch_id - 1} is missing in {state_root}")
+        both = spark.read.schema(PARTNER_STATE).parquet(previous).unionByName(delta)
         merged = both.groupBy("partner_id").agg(
             F.sum("orders").alias("orders"),
             F.sum("monetary").cast("decimal(28,2)").alias("monetary"),
             F.sum("priced").alias("priced"),
             F.max("last_purchase_date").alias("last_purchase_date"),
         )
-    write_once(merged, batch_path(state_root, batch_id))
+    write_batch(merged, state_root, batch_id)
 
 
 def partner_state_stream(
@@ -226,11 +214,10 @@ def partner_state_stream(
         _upsert_partner_state(spark, state_root, batch, batch_id)
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
-    versions = _try_read(spark, state_root, PARTNER_STATE + ", batch int")
-    if versions is None:
+    latest = last_batch(spark, state_root)
+    if latest is None:
         return spark.createDataFrame([], PARTNER_STATE)
-    latest = versions.agg(F.max("batch")).first()[0]
-    return spark.read.schema(PARTNER_STATE).parquet(batch_path(state_root, latest))
+    return spark.read.schema(PARTNER_STATE).parquet(batch_path(spark, state_root, latest))
 
 
 def customer_spending_stream(
@@ -274,12 +261,12 @@ def enriched_lines_stream(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        path = batch_path(lines_root, batch_id)
-        write_once(batch.select("order_id", "product_id", "quantity", "total", "product_name", "category", "_known"), path)
+        known = batch.select("order_id", "product_id", "quantity", "total", "product_name", "category", "_known")
+        path = write_batch(known, lines_root, batch_id)
         unknown = spark.read.parquet(path).where(F.col("product_id").isNotNull() & F.col("_known").isNull())
-        write_once(unknown.drop("_known"), batch_path(unknown_root, batch_id))
+        write_batch(unknown.drop("_known"), unknown_root, batch_id)
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
-    return spark.read.parquet(lines_root).select(
+    return read_batches(spark, lines_root).select(
         "order_id", "product_id", "quantity", "total", "product_name", "category"
     )
