@@ -28,13 +28,14 @@ NEAREST = 20
 TREES = 8
 #: Vectors that the trees are grown on; every vector is indexed.
 SAMPLE = 40_000
-#: Sampled vectors in a leaf, at most.
-LEAF = 512
+#: Leaves of a tree, at most. A fixed number keeps what each query ranks in
+#: the same number of pieces, however many vectors there are.
+LEAVES = 32
 #: A query opens leaves until they hold this many times the sample, counted over all
 #: trees. Vectors without clusters in 64 dimensions need that for a recall above 0.9.
 SEARCH_SHARE = 1.5
 #: Indexed vectors of a leaf that are ranked in one piece.
-CHUNK = 4096
+CHUNK = 32_768
 
 
 class Forest:
@@ -132,7 +133,7 @@ def nearest(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
 
     if not count:
         return usable.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), "id", F.lit(0.0).alias("score"))
-    forest = spark_broadcast(usable, Forest(level(_matrix(sample)), TREES, LEAF))
+    forest = spark_broadcast(usable, Forest(level(_matrix(sample)), TREES, -(-len(sample) // LEAVES)))
     enough = max(SEARCH_SHARE * len(sample), 3 * k * TREES)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
