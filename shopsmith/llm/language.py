@@ -89,6 +89,8 @@ class CrossParser(WordMemo):
     def compute(self, word: str) -> int:
         packed = 0
         for run in LETTERS.findall(word):
+            if not any(map(str.isalpha, run)):  # fractions and circled numbers
+                continue
             packed += len(run)
             for i, steps in enumerate(self.automata):
                 packed += phrases(steps, f" {run} ") << 40 * (i + 1)

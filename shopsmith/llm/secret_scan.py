@@ -37,7 +37,8 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX_LONG = re.compile("[0-9a-f]{24,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 MIN_CHARS = 12
-TOKEN = re.compile(r"[A-Za-z+/_.=-]*+[0-9][A-Za-z0-9+/_.=-]*")
+TOKEN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_CHARS},}}")
+DIGIT = re.compile("[0-9]")
 SLOTS = 1 << 12
 OUTSIDE, BEGIN, INSIDE = range(3)
 #: Longest run of tokens that training looks at; decoding has no limit.
@@ -70,7 +71,7 @@ def runs(text: str) -> list[tuple[list[tuple[int, int]], list[list[int]]]]:
     last = -2
     for match in TOKEN.finditer(text):
         start, end = match.span()
-        if end - start < MIN_CHARS:
+        if not DIGIT.search(text, start, end):
             continue
         if file_kind is None:
             lines = text.count("\n") + 1

@@ -50,9 +50,12 @@ class WordMemo(dict):
     """Remembers ``compute(word)`` for the words met so far.
 
     A full memory becomes the older generation, from which frequent words
-    return, so that memory stays bounded and results never depend on it.
+    return, and long words (whole paragraphs, where a script has no spaces)
+    are not kept. So memory stays bounded, and results never depend on it.
     """
 
+    LONG = 64
+
     def __init__(self, size: int = 400_000):
         super().__init__()
         self.size, self.older = size, {}
@@ -61,6 +64,8 @@ class WordMemo(dict):
         raise NotImplementedError
 
     def __missing__(self, word: str):
+        if len(word) > self.LONG:
+            return self.compute(word)
         value = self.older.get(word)
         if value is None:
             value = self.compute(word)

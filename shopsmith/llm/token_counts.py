@@ -26,8 +26,8 @@ TOKEN_LIMIT = 4096
 #: Documents beyond this many characters are encoded in overlapping chunks.
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
-#: Remembered spans per worker; only speed depends on it.
-MEMO_SPANS = 500_000
+#: Characters of the spans that a worker remembers; only speed depends on it.
+MEMO_CHARS = 8_000_000
 MARK = "▁"
 SPANS = re.compile(r"\n[^ \n]*| +[^ \n]*|[^ \n]+")
 
@@ -49,6 +49,7 @@ class PieceCounter:
         self.by_span = plain and not any(b in (MARK, "\n") and a != MARK or a == "\n" for a, b in self.joined)
         self.memo: dict[str, int] = {}
         self.older: dict[str, int] = {}
+        self.held = 0
 
     def stable(self, text: str, at: int) -> bool:
         """Whether no merge can cross the gap before character ``at``."""
@@ -75,11 +76,12 @@ class PieceCounter:
                 spans[0:2] = [" " + spans[1]] if spans[1][:1] != "\n" else [" ", spans[1]]
         new = set(spans).difference(memo)
         if new:
-            if len(memo) > MEMO_SPANS:  # frequent spans come back from the older generation
-                self.older, self.memo = memo, {}
+            if self.held > MEMO_CHARS:  # frequent spans come back from the older generation
+                self.older, self.memo, self.held = memo, {}, 0
                 memo, new = self.memo, set(spans)
             known = {s: self.older[s] for s in new if s in self.older}
             memo.update(known)
+            self.held += sum(map(len, new))
             new = list(new.difference(known))
             # An empty span is a lone mark; the mark before a line break belongs to no span.
             memo.update((s, max(1, len(ids)) - (s[:1] == "\n")) for s, ids in zip(new, self.model.encode(new, num_threads=1)))
