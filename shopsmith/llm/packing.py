@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopsmith.llm.ranking import gapless_rank
-from shopsmith.llm.tables import WordMemo, read_table
+from shopsmith.llm.tables import WordMemo, read_table, slices
 from shopsmith.sources.checkpoints import materialize_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -89,7 +90,7 @@ def cut_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_path)
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             rows: list[int] = []
             pieces: list[tuple[int, int, int, int]] = []
             for i, text in enumerate(batch.column(1).to_pylist()):

@@ -246,7 +246,7 @@ def find_secrets(docs: DataFrame, field: Field | None, id_col: str = "doc_id", t
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All documents, with ``[SECRET]`` in place of every secret (null texts stay null)."""
     field = train_field(docs, id_col, text_col)
-    clean = text_column(lambda texts: [redact(t, field) for t in texts], "string")
+    clean = text_column(lambda texts: [redact(t, field) for t in texts], pa.string())
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), clean(F.col(text_col))))
 
 

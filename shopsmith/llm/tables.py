@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,8 @@ from shopsmith.sources.checkpoints import materialize
 
 #: Most rows of a side that is sent to every executor; beyond it Spark shuffles both sides.
 BROADCAST_ROWS = 200_000
+#: Texts that a Python worker unpacks at once. Spark hands over 10,000 in a batch.
+SLICE_ROWS = 500
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +27,12 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
+    """The rows of a batch in small pieces, so that few texts exist as Python strings at a time."""
+    for at in range(0, len(batch), SLICE_ROWS):
+        yield batch.slice(at, SLICE_ROWS)
+
+
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, fields: list[StructField], score: Callable[[list[str]], list[pa.Array]]
 ) -> DataFrame:
@@ -40,8 +47,9 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *score(texts)], names=schema.names)
+            for part in slices(batch):
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), *score(texts)], names=schema.names)
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
@@ -56,7 +64,7 @@ class WordMemo(dict):
 
     LONG = 64
 
-    def __init__(self, size: int = 400_000):
+    def __init__(self, size: int = 200_000):
         super().__init__()
         self.size, self.older = size, {}
 
@@ -82,12 +90,13 @@ def sample_rows(df: DataFrame, id_col: str, rows: int) -> DataFrame:
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
 
-def text_column(compute: Callable[[list[str]], list], kind: str) -> Callable[[Column], Column]:
+def text_column(compute: Callable[[list[str]], list], kind: pa.DataType) -> Callable[[Column], Column]:
     """A column function over whole texts (a null text is passed as an empty one)."""
 
-    @F.pandas_udf(kind)
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series(compute([t or "" for t in texts]))
+    @F.arrow_udf({pa.string(): "string", pa.float64(): "double"}[kind])
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [pa.array(compute([t or "" for t in part.to_pylist()]), kind) for part in slices(texts)]
+        return pa.concat_arrays([pa.array([], kind), *parts])
 
     return lambda text: run(text.cast("string"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
-from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, text_column
+from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, slices, text_column
 
 #: Labelled documents that the voters and the classifier are fitted on.
 TRAINING_DOCS = 12_000
@@ -75,7 +76,7 @@ def find_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "
     """Entries much more frequent in toxic than in clean documents, most evidence first."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             found, label = [], []
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 here = {e for run in set(LETTERS.findall((text or "").lower())) for e in entries(run)}
@@ -191,7 +192,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, id_col: str = "doc_i
 
 def drop_toxic(docs: DataFrame, classifier: Classifier, text_col: str = "text") -> DataFrame:
     """Documents that score below ``TOXIC_FROM``, with all their columns."""
-    score = text_column(lambda texts: toxicity_scores(texts, classifier), "double")
+    score = text_column(lambda texts: toxicity_scores(texts, classifier), pa.float64())
     return docs.where(score(F.col(text_col)) < TOXIC_FROM)
 
 
