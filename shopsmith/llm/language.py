@@ -81,7 +81,7 @@ class CrossParser(WordMemo):
     """
 
     def __init__(self, references: tuple[tuple[str, str], ...]):
-        super().__init__()
+        super().__init__(size=150_000)  # parsing a word again costs more than elsewhere
         self.languages = [language for language, _ in references]
         self.automata = [suffix_automaton(text) for _, text in references]
         self.bits = np.array([math.log2(len(text) + 2) for _, text in references])

@@ -14,7 +14,7 @@ from shopsmith.sources.checkpoints import materialize
 #: Most rows of a side that is sent to every executor; beyond it Spark shuffles both sides.
 BROADCAST_ROWS = 200_000
 #: Texts that a Python worker unpacks at once. Spark hands over 10,000 in a batch.
-SLICE_ROWS = 500
+SLICE_ROWS = 100
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,7 +64,7 @@ class WordMemo(dict):
 
     LONG = 64
 
-    def __init__(self, size: int = 200_000):
+    def __init__(self, size: int = 50_000):
         super().__init__()
         self.size, self.older = size, {}
 

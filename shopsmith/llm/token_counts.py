@@ -27,7 +27,7 @@ TOKEN_LIMIT = 4096
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
 #: Characters of the spans that a worker remembers; only speed depends on it.
-MEMO_CHARS = 8_000_000
+MEMO_CHARS = 2_000_000
 MARK = "▁"
 SPANS = re.compile(r"\n[^ \n]*| +[^ \n]*|[^ \n]+")
 
