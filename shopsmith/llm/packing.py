@@ -43,7 +43,7 @@ class WordEncoder(WordMemo):
     """
 
     def __init__(self, tokenizer_path: str):
-        super().__init__()
+        super().__init__(size=150_000)  # encoding a word again costs more than elsewhere
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
