@@ -3,20 +3,23 @@
 Three patterns find assignments of a password or key, access keys and long
 hexadecimal strings. A linear-chain conditional random field learns from
 them what secrets look like (shape of the token, neighbouring words, kind of
-file) and tags further tokens as begin, inside or outside of a secret.
+file) and tags every token of a text, words and punctuation included, as
+begin, inside or outside of a secret.
 
-Only tokens of at least ``MIN_CHARS`` characters with a digit can be part of
-a tagged secret. All others are outside by definition, so the chain falls
-apart into short runs of such tokens, and decoding each run by itself gives
-the same tags as decoding the whole text.
+Nearly all tokens are outside on every possible best path, which a bound on
+their scores proves for a whole text at once. Only the runs between them are
+decoded step by step; the tags are those of decoding the whole text.
 """
 
 from __future__ import annotations
 
 
+import functools
 import hashlib
 import re
-from typing import NamedTuple
+import struct
+from collections.abc import Iterator
+from operator import add
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from shopsmith.llm.tables import map_texts, read_table, sample_rows, text_column
+from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, text_column
 
 #: Documents that the random field is fitted on.
 TRAINING_DOCS = 6_000
@@ -36,13 +39,17 @@ ASSIGN = re.compile(
 ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX_LONG = re.compile("[0-9a-f]{24,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-MIN_CHARS = 12
-TOKEN = re.compile(rf"[A-Za-z0-9+/_.=-]{{{MIN_CHARS},}}")
+#: Credential characters, equals signs (they also assign) and anything else without spaces.
+TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+|=+|[^\sA-Za-z0-9+/_.=-]+")
 DIGIT = re.compile("[0-9]")
-SLOTS = 1 << 12
+#: Upper-case, lower-case and digit runs of a token; random strings have many.
+PIECE = re.compile("[A-Z]+[a-z]*|[a-z]+|[0-9]+")
+SLOTS = 1 << 15
 OUTSIDE, BEGIN, INSIDE = range(3)
-#: Longest run of tokens that training looks at; decoding has no limit.
-TRAINING_RUN = 6
+#: What a token adds to scores: four times three tags, and whether its case is mixed.
+PARTS = struct.Struct("13f")
+#: Length in tokens of the pieces of text that training looks at; decoding has no limit.
+TRAINING_TOKENS = 16
 
 Span = tuple[int, int, str]
 
@@ -61,51 +68,97 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _slot(*parts: object) -> int:
-    return crc32("|".join(map(str, parts)).encode("utf-8", "replace")) % SLOTS
-
-
-def runs(text: str) -> list[tuple[list[tuple[int, int]], list[list[int]]]]:
-    """Runs of neighbouring tokens that can be secrets: their spans and the features of each."""
-    found: list[tuple[list[tuple[int, int]], list[list[int]]]] = []
-    file_kind = None
-    last = -2
-    for match in TOKEN.finditer(text):
-        start, end = match.span()
-        if not DIGIT.search(text, start, end):
-            continue
-        if file_kind is None:
-            lines = text.count("\n") + 1
-            file_kind = (text.count("=") > lines, text.count(": ") > lines, "{" in text)
-        token = text[start:end]
-        digits = sum(c.isdigit() for c in token)
-        shape = (any(c.isupper() for c in token), any(c.islower() for c in token), any(c in "+/_=" for c in token), "." in token or "-" in token)
-        before = text[max(0, start - 40) : start]
-        words = re.findall(r"[^\W\d_]+|[^\w\s]", before)[-3:]
-        after = text[end : end + 1]
-        features = [
-            _slot("bias"),
-            _slot("shape", *shape, min(8, len(token) // 4)),
-            _slot("digits", *shape[:2], 8 * digits // len(token)),
-            _slot("variety", min(12, len(set(token))), *shape),
-            _slot("before", words[-1].lower() if words else ""),
-            *(_slot("near", w.lower()) for w in (words[:-1] + ["", ""])[:2]),
-            _slot("after", after if not after.isalnum() else "a"),
-            _slot("file", *file_kind, shape[0] and shape[1]),
-        ]
-        if found and start - last == 1 and text[last] == " ":
-            found[-1][0].append((start, end))
-            found[-1][1].append(features)
-        else:
-            found.append(([(start, end)], [features]))
-        last = end
-    return found
-
-
-class Field(NamedTuple):
-    """Weights of a linear-chain random field: per feature and tag, and between tags."""
-
-    emission: np.ndarray
-    transition: np.ndarray
+    return crc32(repr(parts).encode()) % SLOTS
+
+
+def file_kind(text: str) -> tuple[bool, bool, bool]:
+    """Whether a text looks like settings, like a mapping and like code."""
+    lines = text.count("\n") + 1
+    return text.count("=") > lines, text.count(": ") > lines, "{" in text
+
+
+def is_mixed(token: str) -> bool:
+    return token != token.lower() and token != token.upper()
+
+
+def shape(token: str, low: str) -> tuple[int, ...]:
+    """Case, share of digits, symbols, length, variety and number of pieces of a token."""
+    size = len(token)
+    if token.isalpha():
+        digits, plain, pieces = 0, True, 1 if token == low else len(PIECE.findall(token))
+    else:
+        digits, plain, pieces = len(DIGIT.findall(token)), token.isalnum(), len(PIECE.findall(token))
+    some = 1 + 8 * digits // size if digits else 0
+    return token != low, token != token.upper(), some, plain, min(8, size // 4), min(12, len(set(token))), min(9, pieces)
+
+
+@functools.lru_cache(maxsize=1 << 14)
+def shape_slots(shape: tuple[int, ...]) -> tuple[int, ...]:
+    upper, lower, digits, plain, length, variety, pieces = shape
+    return (
+        _slot("bias"),
+        _slot("length", upper, lower, digits > 0, plain, length),
+        _slot("digits", upper, lower, digits),
+        _slot("variety", upper, lower, variety),
+        _slot("pieces", pieces, min(4, length)),
+    )
+
+
+def word_slots(low: str) -> list[int]:
+    """Features that a word gives to itself, to the next token, to the two
+    after that (the word and its ending) and to the token before it."""
+    word = low[:16].encode("utf-8", "replace")
+    ending = low[-2:].encode("utf-8", "replace")
+    return [crc32(word, 1) % SLOTS, crc32(word, 2) % SLOTS, crc32(word, 3) % SLOTS, crc32(ending, 4) % SLOTS, crc32(word, 5) % SLOTS]
+
+
+@functools.lru_cache(maxsize=16)
+def file_slot(kind: tuple[bool, bool, bool], mixed: bool) -> int:
+    return _slot("file", *kind, mixed)
+
+
+def padded(tokens: list[str]) -> list[str]:
+    return [""] * 3 + tokens + [""]
+
+
+def features(tokens: list[str], at: int, kind: tuple[bool, bool, bool]) -> list[int]:
+    """Features of token ``at`` of a padded list: its own, and those of the
+    three tokens before it, the one after it and the kind of file."""
+    third, second, previous, own, following = (word_slots(token.lower()) for token in tokens[at - 3 : at + 2])
+    token = tokens[at]
+    return [*shape_slots(shape(token, token.lower())), own[0], previous[1], *second[2:4], *third[2:4], following[4], file_slot(kind, is_mixed(token))]
+
+
+@functools.lru_cache(maxsize=2)
+def _restored(emission: bytes, transition: bytes) -> Field:
+    """The same field for all tasks of a Python worker, so that they share what it remembers."""
+    return Field(np.frombuffer(emission).reshape(-1, 3), np.frombuffer(transition).reshape(3, 3))
+
+
+class Field(WordMemo):
+    """Weights of a linear-chain random field: per feature and tag, and between tags.
+
+    Remembers for each token what it adds to the scores of its own tags, of
+    the next token, of the two after that and of the token before it.
+    """
+
+    def __init__(self, emission: np.ndarray, transition: np.ndarray):
+        super().__init__(100_000)
+        self.emission, self.transition = emission, transition
+        self.rows: list[list[float]] = []
+        self.shapes: dict[tuple[int, ...], tuple[float, ...]] = {}
+
+    def __reduce__(self):
+        return _restored, (self.emission.tobytes(), self.transition.tobytes())
+
+    def compute(self, word: str) -> bytes:
+        rows = self.rows = self.rows or self.emission.tolist()  # faster than arrays for a few slots
+        low = word.lower()
+        key = shape(word, low)
+        if key not in self.shapes:
+            self.shapes[key] = tuple(self.emission[list(shape_slots(key))].sum(axis=0).tolist())
+        own, previous, near, ending, following = [rows[slot] for slot in word_slots(low)]
+        return PARTS.pack(*map(add, self.shapes[key], own), *previous, *map(add, near, ending), *following, key[0] and key[1])
 
     def viterbi(self, features: list[list[int]]) -> list[int]:
         """Most probable tags of a run that stands between outside tokens."""
@@ -120,6 +173,46 @@ class Field(NamedTuple):
             tags.append(int(step[tags[-1]]))
         return tags[::-1]
 
+    def undecided(self, tokens: list[str], kind: tuple[bool, bool, bool]) -> np.ndarray:
+        """Places of the tokens (of a padded list) that may be part of a secret.
+
+        Any path stays valid when one token becomes outside and an inside
+        token after it becomes a beginning. Where that raises the score
+        whatever the neighbours' tags are, the best path is outside.
+        """
+        parts = np.frombuffer(b"".join(map(self.__getitem__, tokens)), np.float32).reshape(len(tokens), 13)
+        own, before, near, after = (parts[:, i : i + 3] for i in (0, 3, 6, 9))
+        by_file = np.array([self.emission[file_slot(kind, mixed)] for mixed in (False, True)])
+        score = own[3:-1] + before[2:-2] + near[1:-3] + near[:-4] + after[4:] + by_file[parts[3:-1, 12].astype(int)]
+        move = self.transition
+        follow = np.append(score[1:, INSIDE] - score[1:, BEGIN], -np.inf)  # the text ends outside
+        open_ = np.zeros(len(score), bool)
+        for tag in (BEGIN, INSIDE):
+            enter = (move[:, tag] - move[:, OUTSIDE]).max()
+            leave = (move[tag] - move[OUTSIDE])[[OUTSIDE, BEGIN]].max()
+            go_on = move[tag, INSIDE] - move[OUTSIDE, BEGIN] + (move[INSIDE] - move[BEGIN]).max()
+            open_ |= score[:, tag] - score[:, OUTSIDE] + enter + np.maximum(leave, go_on + follow) > -0.01
+        return np.flatnonzero(open_) + 3
+
+    def secrets(self, text: str) -> list[tuple[int, int]]:
+        """Spans of a text that are tagged as secrets."""
+        tokens, kind = padded(TOKEN.findall(text)), file_kind(text)
+        if len(tokens) == 4:
+            return []
+        places = self.undecided(tokens, kind)
+        if not len(places):
+            return []
+        found: list[tuple[int, int]] = []
+        spans = [m.span() for m in TOKEN.finditer(text)]
+        for run in np.split(places, np.flatnonzero(np.diff(places) > 1) + 1):
+            for at, tag in zip(run, self.viterbi([features(tokens, at, kind) for at in run])):
+                start, end = spans[at - 3]
+                if tag == INSIDE:
+                    found[-1] = (found[-1][0], end)
+                elif tag == BEGIN:
+                    found.append((start, end))
+        return found
+
 
 def fit_field(sequences: list[tuple[list[list[int]], list[int]]], steps: int = 150, penalty: float = 3e-4) -> Field:
     """Maximise the conditional likelihood of tagged runs (forward-backward, Adam)."""
@@ -130,49 +223,71 @@ def fit_field(sequences: list[tuple[list[list[int]], list[int]]], steps: int = 1
         features[i, : len(tag)], tags[i, : len(tag)], real[i, : len(tag)] = rows, tag, True
     never = np.zeros((3, 3))
     never[OUTSIDE, INSIDE] = -1e4  # a secret begins before it goes on
-    outside = np.where(np.arange(3) == OUTSIDE, 0.0, -1e4)
     theta = [np.zeros((SLOTS, 3)), np.zeros((3, 3))]
     moments = [[np.zeros_like(t), np.zeros_like(t)] for t in theta]
     one = np.eye(3)
+    features = np.ascontiguousarray(features[real].T)
     for step in range(1, steps + 1):
-        move = theta[1] + never
-        emit = np.where(real[..., None], theta[0][features].sum(axis=2), outside)  # padding is outside
-        ahead, behind = np.zeros((longest, n, 3)), np.zeros((longest, n, 3))
-        ahead[0] = move[OUTSIDE] + emit[:, 0]
+        move = np.exp(theta[1] + never)
+        emit = sum(theta[0].take(slots, axis=0) for slots in features)
+        odds = np.zeros((n, longest, 3))
+        odds[..., OUTSIDE] = 1  # padding is outside
+        odds[real] = np.exp(emit - emit.max(axis=1, keepdims=True))
+        ahead, behind = np.zeros((longest, n, 3)), np.zeros((longest, n, 3))  # each row up to a factor
+        ahead[0] = move[OUTSIDE] * odds[:, 0]
         for t in range(1, longest):
-            ahead[t] = np.logaddexp.reduce(ahead[t - 1][:, :, None] + move, axis=1) + emit[:, t]
+            ahead[t] = (ahead[t - 1] / ahead[t - 1].sum(axis=1, keepdims=True)) @ move * odds[:, t]
         behind[-1] = move[:, OUTSIDE]
         for t in range(longest - 2, -1, -1):
-            behind[t] = np.logaddexp.reduce(move + (emit[:, t + 1] + behind[t + 1])[:, None, :], axis=2)
-        total = np.logaddexp.reduce(ahead[-1] + behind[-1], axis=1)
+            later = odds[:, t + 1] * behind[t + 1]
+            behind[t] = (later / later.sum(axis=1, keepdims=True)) @ move.T
+        chance = (ahead * behind).transpose(1, 0, 2)
+        chance /= chance.sum(axis=2, keepdims=True)
+        error = (chance - one[tags])[real] / n
         slopes = [penalty * theta[0], penalty * theta[1]]
-        for t in range(longest):
-            chance = np.exp(ahead[t] + behind[t] - total[:, None])
-            error = (chance - one[tags[:, t]]) * real[:, t, None] / n
-            for k in range(3):
-                slopes[0][:, k] += np.bincount(features[:, t].ravel(), np.repeat(error[:, k], width), SLOTS)
-            if t:
-                both = np.exp(ahead[t - 1][:, :, None] + move + (emit[:, t] + behind[t])[:, None, :] - total[:, None, None])
-                seen = one[tags[:, t - 1]][:, :, None] * one[tags[:, t]][:, None, :]
-                slopes[1] += ((both - seen) * real[:, t, None, None]).sum(axis=0) / n
+        for k in range(3):
+            slopes[0][:, k] += np.bincount(features.ravel(), np.tile(error[:, k], width), SLOTS)
+        for t in range(1, longest):
+            later = odds[:, t] * behind[t]
+            both = real[:, t] / ((ahead[t - 1] @ move) * later).sum(axis=1)
+            seen = (one[tags[:, t - 1]] * real[:, t, None]).T @ one[tags[:, t]]
+            slopes[1] += (move * ((ahead[t - 1] * both[:, None]).T @ later) - seen) / n
         for t, slope, m in zip(theta, slopes, moments):
             m[0], m[1] = 0.9 * m[0] + 0.1 * slope, 0.999 * m[1] + 0.001 * slope**2
             t -= 0.1 * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.999**step)) + 1e-8)
     return Field(theta[0], theta[1] + never)
 
 
-def _tagged_runs(text: str) -> list[tuple[list[list[int]], list[int]]]:
-    """Training runs of a text: tokens inside pattern matches are secrets."""
-    spans, out = base_spans(text), []
-    for places, features in runs(text):
-        tags: list[int] = []
-        owner = None
-        for start, end in places:
-            now = next((s for s in spans if s[0] < end and start < s[1]), None)
-            tags.append(OUTSIDE if now is None else INSIDE if now is owner else BEGIN)
-            owner = now
-        out.append((features[:TRAINING_RUN], tags[:TRAINING_RUN]))
-    return out
+def training_pieces(text: str) -> list[tuple[list[list[int]], list[int]]]:
+    """Features and tags of a piece of text with a secret (a pattern match)
+    and of one without, each if there is one and preferably with digits."""
+    # The name in an assignment is no secret, only what is assigned.
+    secrets = sorted({(ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in base_spans(text)})
+    matches = list(TOKEN.finditer(text))
+    tags: list[int] = []
+    at, owner = 0, None
+    for match in matches:
+        while at < len(secrets) and secrets[at][1] <= match.start():
+            at += 1
+        now = secrets[at] if at < len(secrets) and secrets[at][0] < match.end() else None
+        tags.append(OUTSIDE if now is None else INSIDE if now is owner else BEGIN)
+        owner = now
+    pieces: tuple[list, list] = ([], [])
+    start = 0
+    while start < len(tags):
+        end = start + TRAINING_TOKENS
+        while end < len(tags) and tags[end] == INSIDE:
+            end += 1
+        words = text[matches[start].start() : matches[min(end, len(tags)) - 1].end()]
+        order = (not DIGIT.search(words), crc32(words.encode("utf-8", "replace")), start)
+        pieces[any(tags[start:end])].append((order, tags[start:end][: 2 * TRAINING_TOKENS]))
+        start = end
+    tokens, kind = padded([m[0] for m in matches]), file_kind(text)
+    return [
+        ([features(tokens, first + 3 + i, kind) for i in range(len(tag))], tag)
+        for some in pieces
+        for (_, _, first), tag in sorted(some)[:1]
+    ]
 
 
 def train_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field | None:
@@ -182,32 +297,36 @@ def train_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def score(texts: list[str]) -> list[pa.Array]:
         kind = pa.list_(pa.struct([("features", pa.list_(pa.list_(pa.int64()))), ("tags", pa.list_(pa.int64()))]))
-        return [pa.array([[{"features": f, "tags": t} for f, t in _tagged_runs(text)] for text in texts], kind)]
+        return [pa.array([[{"features": f, "tags": t} for f, t in training_pieces(text)] for text in texts], kind)]
 
     sample = sample_rows(docs, id_col, TRAINING_DOCS)
-    found = map_texts(sample, id_col, text_col, [StructField("runs", ArrayType(pair))], score)
-    rows = found.select(F.explode("runs").alias("r")).orderBy(F.xxhash64("r.tags", "r.features")).limit(4 * TRAINING_DOCS).select("r.*").toArrow()
+    found = map_texts(sample, id_col, text_col, [StructField("pieces", ArrayType(pair))], score)
+    order = [F.array_max("r.tags") == OUTSIDE, F.xxhash64("r.tags", "r.features")]  # secrets first
+    rows = found.select(F.explode("pieces").alias("r")).orderBy(*order).limit(2 * TRAINING_DOCS).select("r.*").toArrow()
     sequences = list(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
     if not any(max(tags) for _, tags in sequences):
         return None
     return fit_field(sequences)
 
 
+def uncovered(start: int, end: int, spans: list[Span]) -> Iterator[tuple[int, int]]:
+    """The parts of a stretch of text that lie in none of the sorted spans."""
+    for first, last, _ in spans:
+        if first < end and start < last:
+            if start < first:
+                yield start, first
+            start = last
+    if start < end:
+        yield start, end
+
+
 def all_spans(text: str, field: Field | None) -> list[Span]:
     """Pattern matches, and what the random field tags outside them."""
     spans = base_spans(text)
     if field is None:
         return spans
-    added: list[Span] = []
-    for places, features in runs(text):
-        joined = False
-        for (start, end), tag in zip(places, field.viterbi(features)):
-            if tag == INSIDE and joined:
-                added[-1] = (added[-1][0], end, "tagged")
-            elif tag != OUTSIDE:
-                added.append((start, end, "tagged"))
-            joined = tag != OUTSIDE
-    new = [a for a in added if not any(s[0] < a[1] and a[0] < s[1] for s in spans)]
+    parts = [part for secret in field.secrets(text) for part in uncovered(*secret, spans)]
+    new = [(start, end, "tagged") for start, end in parts if any(map(str.isalnum, text[start:end]))]
     return sorted(spans + new, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -1,8 +1,9 @@
 import random
+import string
 
 import pytest
 
-from shopsmith.llm.secret_scan import all_spans, base_spans, find_secrets, fit_field, redact, redact_secrets, train_field
+from shopsmith.llm.secret_scan import all_spans, base_spans, features, find_secrets, fit_field, padded, redact, redact_secrets, train_field
 from tests.llm.rows import documents, odd_documents
 
 # All credentials here are made up for the test.
@@ -35,6 +36,40 @@ def test_field_adds_spans_that_patterns_miss(trained):
     assert all_spans("order 4123456789012345 from 10.20.30.140", trained) == []
 
 
+@pytest.fixture(scope="module")
+def passwords(spark):
+    """Learned from short and letters-only passwords among ordinary settings."""
+    draw = random.Random(3)
+    texts = []
+    for i in range(600):
+        word = "".join(draw.choices(string.ascii_letters + string.digits * (i % 4 // 2), k=draw.randrange(8, 12)))
+        name = draw.choice(("password", "passwd", "secret"))
+        texts.append(f"please use {name}: {word} to log in" if i % 2 else f"please use colour: {draw.choice(('green', 'Blue', 'yellow'))} or size: {i} to print")
+    return train_field(documents(spark, texts))
+
+
+@pytest.mark.parametrize("secret", ["Sum7erX9q", "qXvTrPlKzW"])
+def test_short_and_letters_only_secrets_are_tagged(passwords, secret):
+    text = f"please use pwd: {secret} to log in"
+    assert base_spans(text) == []
+    assert redact(text, passwords) == "please use pwd: [SECRET] to log in"
+    assert all_spans("please use colour: green or size: 12 to print", passwords) == []
+
+
+def test_undecided_tokens_hold_all_secrets_of_the_whole_chain(passwords):
+    draw = random.Random(4)
+    for _ in range(30):
+        words = draw.choices(["use", "pwd", "passwd", ":", "=", "qXvTrPlKz", "Sum7erX9q", "12", "Blue", "{", '"', "é"], k=40)
+        tokens, kind = padded(words), (False, True, False)
+        tags = passwords.viterbi([features(tokens, at, kind) for at in range(3, 43)])
+        assert {at + 3 for at, tag in enumerate(tags) if tag} <= set(passwords.undecided(tokens, kind).tolist())
+
+
+def test_tagged_rest_of_a_partly_matched_secret(passwords):
+    spans = all_spans("please use password: Sum7erX9q!Kx3vTq8Lz to log in", passwords)
+    assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
 def test_decoding_matches_all_paths():
     draw = random.Random(2)
     sequences = [([[draw.randrange(6), 6 + draw.randrange(6)] for _ in range(4)], [draw.choice((0, 1)), 0, 1, 2]) for _ in range(50)]
