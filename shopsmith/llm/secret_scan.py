@@ -291,15 +291,19 @@ def training_pieces(text: str) -> list[tuple[list[list[int]], list[int]]]:
 
 
 def train_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field | None:
-    """Fit the random field on about ``TRAINING_DOCS`` documents, tagged by
-    the patterns. None if they hold no secret to learn from."""
+    """Fit the random field on up to about ``TRAINING_DOCS`` documents, tagged
+    by the patterns: half of them from all that hold a match, however rare
+    those are. None if no document holds a secret to learn from."""
     pair = StructType([StructField("features", ArrayType(ArrayType(LongType()))), StructField("tags", ArrayType(LongType()))])
 
     def score(texts: list[str]) -> list[pa.Array]:
         kind = pa.list_(pa.struct([("features", pa.list_(pa.list_(pa.int64()))), ("tags", pa.list_(pa.int64()))]))
         return [pa.array([[{"features": f, "tags": t} for f, t in training_pieces(text)] for text in texts], kind)]
 
-    sample = sample_rows(docs, id_col, TRAINING_DOCS)
+    matches = text_column(lambda texts: [float(len(base_spans(t))) for t in texts], pa.float64())(F.col(text_col))
+    with_match = sample_rows(docs.where(matches > 0), id_col, TRAINING_DOCS // 2)
+    without = sample_rows(docs, id_col, TRAINING_DOCS // 2).where(matches == 0)
+    sample = with_match.select(id_col, text_col).union(without.select(id_col, text_col))
     found = map_texts(sample, id_col, text_col, [StructField("pieces", ArrayType(pair))], score)
     order = [F.array_max("r.tags") == OUTSIDE, F.xxhash64("r.tags", "r.features")]  # secrets first
     rows = found.select(F.explode("pieces").alias("r")).orderBy(*order).limit(2 * TRAINING_DOCS).select("r.*").toArrow()

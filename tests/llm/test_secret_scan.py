@@ -3,6 +3,7 @@ import string
 
 import pytest
 
+from shopsmith.llm import secret_scan
 from shopsmith.llm.secret_scan import all_spans, base_spans, features, find_secrets, fit_field, padded, redact, redact_secrets, train_field
 from tests.llm.rows import documents, odd_documents
 
@@ -90,3 +91,9 @@ def test_odd_rows_and_redaction(spark, trained):
     clean = redact_secrets(documents(spark, [f"x {HEX_KEY}", None, "plain"])).orderBy("doc_id")
     assert [r.text for r in clean.collect()] == ["x [SECRET]", None, "plain"]
     assert clean.columns == ["doc_id", "text", "score"]
+
+
+def test_field_learns_from_rare_secrets(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAINING_DOCS", 20)
+    texts = [f"deploy with key {HEX_KEY} today" if i == 1234 else f"order {i} was sent" for i in range(3000)]
+    assert train_field(documents(spark, texts)) is not None
