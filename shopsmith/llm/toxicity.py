@@ -26,7 +26,8 @@ from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, s
 
 #: Labelled documents that the voters and the classifier are fitted on.
 TRAINING_DOCS = 12_000
-#: Most voters of the label model; the classifier uses all found entries.
+#: Voters of the label model, or more where toxic texts would else have none;
+#: the classifier uses all found entries.
 VOTERS = 400
 #: Entries must beat chance by this many nats to count as a sign of toxicity.
 EVIDENCE = 11.0
@@ -93,7 +94,21 @@ def find_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "
     clean = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     evidence = F.col("n") * (share * F.log(share / rate) + clean)
     found = counts.withColumn("evidence", evidence).where(F.col("evidence") >= EVIDENCE)
-    return tuple(r[0] for r in found.orderBy(F.desc("evidence"), "entry").select("entry").limit(20 * VOTERS).collect())
+    return tuple(r[0] for r in found.orderBy(F.desc("evidence"), "entry").select("entry").collect())
+
+
+def choose_voters(toxic: list[list[int]], size: int) -> list[int]:
+    """Entry numbers such that each toxic text with any entry has a voter,
+    filled up to ``VOTERS`` with those of most evidence."""
+    chosen: list[int] = []
+    left = [np.array(m, np.int64) for m in set(map(tuple, toxic)) if m]
+    while left:
+        best = int(np.bincount(np.concatenate(left), minlength=size).argmax())
+        chosen.append(best)
+        left = [m for m in left if best not in m]
+    taken = set(chosen)
+    rest = [i for i in range(size) if i not in taken]
+    return sorted(chosen + rest[: max(0, VOTERS - len(chosen))])
 
 
 def label_model(votes: np.ndarray, given: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -147,9 +162,11 @@ def fit_linear(rows: list[list[int]], labels: np.ndarray, size: int, steps: int
 
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Classifier:
     """Fit voters, label model and classifier on about ``TRAINING_DOCS`` of
-    the labelled documents. Without both labels the classifier gives every
-    text the share of toxic ones (0.01 without any label)."""
-    known = sample_rows(labelled.where(F.col(label_col).isin(0, 1)), id_col, TRAINING_DOCS).select(id_col, text_col, label_col)
+    the labelled documents. Copies of a text are no further evidence and
+    count once. Without both labels the classifier gives every text the share
+    of toxic ones (0.01 without any label)."""
+    known = sample_rows(labelled.where(F.col(label_col).isin(0, 1)), id_col, TRAINING_DOCS)
+    known = known.groupBy(text_col, label_col).agg(F.min(id_col).alias(id_col)).select(id_col, text_col, label_col)
     rate = known.agg(F.avg(label_col)).first()[0]
     lexicon = find_lexicon(known, text_col, label_col)
     share = min(max(0.01 if rate is None else rate, 0.01), 0.99)
@@ -157,9 +174,10 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
         return Classifier((), float(np.log(share / (1 - share))))
     matched = map_matches(known, lexicon, id_col, text_col).join(known.select(id_col, label_col), id_col).toArrow()
     found, given = matched.column("matches").to_pylist(), matched.column(label_col).to_numpy()
-    votes = np.zeros((len(found), min(VOTERS, len(lexicon))), np.float32)
+    column = {entry: i for i, entry in enumerate(choose_voters([m for m, toxic in zip(found, given) if toxic == 1], len(lexicon)))}
+    votes = np.zeros((len(found), len(column)), np.float32)
     for i, matches in enumerate(found):
-        votes[i, [m for m in matches if m < votes.shape[1]]] = 1
+        votes[i, [column[m] for m in matches if m in column]] = 1
     weights, bias = fit_linear(found, label_model(votes, given), len(lexicon))
     return Classifier(tuple(zip(lexicon, weights.tolist())), bias)
 

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from shopsmith.llm.toxicity import drop_toxic, label_model, score_toxicity, train
+from shopsmith.llm.toxicity import choose_voters, drop_toxic, label_model, score_toxicity, train
 from tests.llm.rows import documents, odd_documents
 
 INSULTS = ["blorgen", "blorgest", "snarf", "gribbly"]  # made-up insults
@@ -35,6 +35,22 @@ def test_held_out_texts(spark):
     assert len(odd) == 10 and all(0 <= r.score < 0.3 for r in odd)
 
 
+def test_copies_of_one_toxic_text_do_not_hide_others(spark):
+    found, toxic = texts(1200, 3)
+    copied = " ".join(f"{a}{b}{c}q" for a in ("za", "ze", "zi", "zo", "zu") for b in ("fam", "gop", "hyr", "jel") for c in ("wax", "vud", "bik", "cem", "dof"))
+    rows = [(i, t, y) for i, (t, y) in enumerate(zip([*found, *[copied] * 600], [*toxic, *[1] * 600]))]
+    classifier = train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    fresh, truth = texts(200, 4)
+    scores = {r.doc_id: r.score for r in score_toxicity(documents(spark, fresh), classifier).collect()}
+    assert [int(scores[i] >= 0.3) for i in range(200)] == truth
+
+
+def test_every_toxic_text_with_an_entry_has_a_voter():
+    toxic = [[i, i + 1] for i in range(0, 1000, 2)] + [[]]
+    voters = set(choose_voters(toxic, 1000))
+    assert all(voters & set(matches) for matches in toxic if matches)
+
+
 def test_training_without_both_labels(spark):
     rows = labelled(spark)
     for some in (rows.where("toxic = 0"), rows.where("doc_id < 0")):
