@@ -9,7 +9,8 @@ reach the limit is confirmed on the full shingle sets.
 
 A group of n near copies must not cost n x n comparisons. So each document
 is first compared with one leader per turn, and linked documents count as
-one from then on; only pairs that are still apart in the end are all tested.
+one from then on. What is still apart in the end must share rare shingles to
+be linked, which leaves few pairs to test.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
@@ -37,6 +38,10 @@ REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 #: Standard deviations of the estimate below the limit at which a pair is still confirmed.
 SLACK = 5.0
+#: A shingle is rare if no more sets than this hold it.
+RARE = 8
+#: Leaders are tried as long as one in so many of their pairs is a link.
+WORTH_A_TURN = 5
 #: Shingles that are hashed for all buckets at once.
 BLOCK = 256
 
@@ -113,7 +118,7 @@ def sketches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     return map_texts(docs, id_col, text_col, fields, score)
 
 
-def band_members(sets: DataFrame) -> DataFrame:
+def shared_bands(sets: DataFrame) -> DataFrame:
     """``key`` and ``node`` of each band that several sets agree in."""
     width = 2 * BAND_REGISTERS
     keys = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(BANDS)]
@@ -161,50 +166,119 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, full: DataFrame) -> DataFram
     return near.join(side("b", full), "b").join(side("a", full), "a").where(100 * common >= LINK_PERCENT * union).select("a", "b")
 
 
+def rare_shingles(full: DataFrame) -> DataFrame:
+    """``hash`` and ``node`` of the shingles that at most ``RARE`` sets hold, and their number ``n``.
+
+    Numbering the sets of a shingle first lets Spark drop frequent shingles
+    before it shuffles, so none makes a large group.
+    """
+    place = F.row_number().over(Window.partitionBy("hash").orderBy("node"))
+    few = full.select("node", F.explode("hashes").alias("hash")).withColumn("place", place).where(F.col("place") <= RARE + 1)
+    return few.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("hash"))).where(F.col("n") <= RARE).drop("place")
+
+
+def least_partner(size: Column) -> Column:
+    return F.ceil(LINK_PERCENT * size / 100)
+
+
+def set_sizes(sets: DataFrame, rare: DataFrame) -> DataFrame:
+    """``size`` of each set, how many of its shingles are ``rare`` and how
+    many ``lone``, in no other set. Sets that can't reach the limit with any
+    other set, as too many shingles are lone, are left out."""
+    counts = rare.groupBy("node").agg(F.count_if(F.col("n") == 1).alias("lone"), F.count(F.lit(1)).alias("rare"))
+    sizes = sets.select("node", F.col("n_shingles").alias("size")).join(counts, "node", "left").fillna(0, ["lone", "rare"])
+    return sizes.where(F.col("size") - F.col("lone") >= least_partner(F.col("size")))
+
+
+def may_link(a: str = "", b: str = "other_") -> Column:
+    """Whether two sets reach the limit if they share all that is not lone."""
+    size, other = F.col(f"{a}size"), F.col(f"{b}size")
+    common = F.least(size - F.col(f"{a}lone"), other - F.col(f"{b}lone"))
+    return 100 * common >= LINK_PERCENT * (size + other - common)
+
+
 def with_component(members: DataFrame, components: DataFrame | None) -> DataFrame:
     if components is None:
         return members.withColumn("component", F.col("node"))
     return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def leader_pairs(members: DataFrame) -> DataFrame:
-    """One pair for each set that shares a band with another component: with
-    the leader (first of the smallest component) it shares most bands with."""
-    first = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("last")).where("least < last")
-    meeting = members.join(first, "key")
-    leaders = meeting.where("component = least").groupBy("key").agg(F.min("node").alias("a"))
-    shared = meeting.where("component > least").join(leaders, "key").groupBy("a", F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+def with_leader(members: DataFrame) -> DataFrame:
+    """Members of each band that has several, with the one that has fewest
+    lone shingles: most copies lie nearest to it."""
+    lead = F.min(F.struct("lone", "node", "size")).alias("lead")
+    leaders = members.groupBy("key").agg(lead, F.count(F.lit(1)).alias("n")).where("n > 1")
+    return members.join(leaders.drop("n"), "key")
+
+
+def leader_pairs(led: DataFrame) -> DataFrame:
+    """One pair for each set: with the leader it shares most bands with."""
+    near = led.where((F.col("node") != F.col("lead.node")) & may_link("", "lead."))
+    shared = near.groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("n"))
     return shared.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", "b")
 
 
-def remaining_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of different components that share at least two bands."""
-    mixed = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("last")).where("least < last")
-    left = members.join(mixed.select("key"), "key", "left_semi")
-    right = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = left.join(right, "key").where("node < b and component <> other")
-    return pairs.groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b")
+def size_cell(size: Column) -> Column:
+    return F.floor(F.log(size.cast("double")) * 50)
+
+
+def remaining_pairs(members: DataFrame, nodes: DataFrame, rare: DataFrame) -> DataFrame:
+    """Pairs of different components that may still be linked.
+
+    A set outside its band's main component can miss only so many shingles
+    in a partner. If it has more rare ones than that, the partner holds one
+    of them, which names few candidates. How many it can miss depends on the
+    partner's size; partners of the sizes for which the rare shingles don't
+    suffice come from the common bands.
+    """
+    parts = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+    main = parts.agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    mixed = members.join(main.where("parts > 1").select("key", "main"), "key")
+    outside = mixed.where("component <> main")
+    other = {c: f"other_{c}" for c in ("node", "component", "size", "lone")}
+    fits = (F.col("component") != F.col("other_component")) & may_link()
+    pair = [F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")]
+
+    size, least = F.col("size"), least_partner(F.col("size"))
+    prefix = size - least + 1
+    rarest = F.row_number().over(Window.partitionBy("node").orderBy("n", "hash"))
+    chosen = rare.join(outside.select("node", "component", "size", "lone").distinct(), "node").withColumn("place", rarest)
+    chosen = chosen.where((F.col("place") <= prefix) & (F.col("n") > 1)).drop("n", "place")
+    holders = rare.where("n > 1").select("hash", F.col("node").alias("other_node"))
+    by_shingle = chosen.join(holders, "hash").where("node <> other_node").drop("hash").distinct()
+    by_shingle = by_shingle.join(nodes.select(*other).withColumnsRenamed(other), "other_node").where(fits).select(*pair)
+
+    most = F.floor((100 + LINK_PERCENT) * (size - F.least("rare", prefix)) / LINK_PERCENT) - size
+    sized = outside.where(most >= least).withColumn("cell", F.explode(F.sequence(size_cell(least), size_cell(most))))
+    others = mixed.select("key", size_cell(size).alias("cell"), *other).withColumnsRenamed(other)
+    by_band = sized.join(others, ["key", "cell"]).where(fits & (F.col("other_size") <= most)).select(*pair)
+    return by_shingle.union(by_band).distinct()
 
 
 def shingle_components(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str) -> DataFrame | None:
     """``node`` and ``component`` of all sets that are linked with another one, None without links."""
-    members = materialize_table(band_members(sets))
-    wanted = sets.join(members.select("node").distinct(), "node", "left_semi").select("_id", "digest", "node")
+    shared = materialize_table(shared_bands(sets))
+    wanted = sets.join(shared.select("node").distinct(), "node", "left_semi").select("_id", "digest", "node")
     full = materialize_table(full_sets(docs, materialize_table(wanted), id_col, text_col))
-    links, tested, components = None, None, None
+    rare = materialize_table(rare_shingles(full))
+    nodes = materialize_table(set_sizes(sets, rare))
+    members = materialize_table(shared.join(nodes, "node"))
+    active, links, components = members, None, None
     while True:
-        pairs = leader_pairs(with_component(members, components))
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize_table(pairs)
+        led = materialize_table(with_leader(active))
+        pairs = materialize_table(leader_pairs(led))
         found = materialize_table(linked_pairs(pairs, sets, full))
-        tested = pairs if tested is None else tested.union(pairs)
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            components = connected_components(links, "a", "b")
+        if found.count() * WORTH_A_TURN <= pairs.count():
             break
-        links = found if links is None else links.union(found)
-        components = connected_components(links, "a", "b")
-    pairs = remaining_pairs(with_component(members, components)).join(tested, ["a", "b"], "left_anti")
-    found = materialize_table(linked_pairs(materialize_table(pairs), sets, full))
+        of_leader = with_component(led.select(F.col("lead.node").alias("node")).distinct(), components)
+        of_leader = of_leader.select(F.col("node").alias("leader"), F.col("component").alias("settled"))
+        now = with_component(led, components).join(of_leader, F.col("lead.node") == F.col("leader"))
+        active = now.where("component <> settled").select(members.columns)
+    pairs = materialize_table(remaining_pairs(with_component(members, components), with_component(nodes, components), rare))
+    found = materialize_table(linked_pairs(pairs, sets, full))
     if found.isEmpty():
         return components
     return connected_components(found if links is None else links.union(found), "a", "b")
