@@ -39,7 +39,7 @@ MANTISSA_BITS = 10
 #: Standard deviations of the estimate below the limit at which a pair is still confirmed.
 SLACK = 5.0
 #: A shingle is rare if no more sets than this hold it.
-RARE = 8
+RARE = 64
 #: Leaders are tried as long as one in so many of their pairs is a link.
 WORTH_A_TURN = 5
 #: Shingles that are hashed for all buckets at once.
