@@ -40,12 +40,22 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("type"), text.alias("text"), none.alias("ref"), none.alias("units"))).cast(PARTS)
 
 
-def _visit(part: Column) -> Column:
-    """What a part becomes in the formatted text. Unknown types are kept as text."""
-    shown = escape(F.coalesce(part["text"], F.lit("")))
-    for kind in UNIT_TOKENS:
-        shown = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
-    return shown
+def _body(parts: Column) -> Column:
+    """The formatted text of a message. Unknown types are kept as text.
+
+    Neighbouring texts are joined before they are escaped, as a control
+    string may be spread over them.
+    """
+
+    def visit(seen: Column, part: Column) -> Column:
+        attached = F.coalesce(part["type"].isin(*UNIT_TOKENS), F.lit(False))
+        mark = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
+        done = F.when(attached, F.concat(seen["done"], escape(seen["text"]), mark)).otherwise(seen["done"])
+        text = F.when(attached, F.lit("")).otherwise(F.concat(seen["text"], F.coalesce(part["text"], F.lit(""))))
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, nothing, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def _expanded(part: Column) -> Column:
@@ -76,7 +86,7 @@ def format_conversations(
         F.col(conv_col).alias("_conv"),
         F.col(turn_col).alias("turn"),
         F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
-        F.array_join(F.transform(parts, _visit), "").alias("body"),
+        _body(parts).alias("body"),
         F.coalesce(F.col(role_col) == trained_role, F.lit(False)).alias("trained"),
         F.filter(
             F.transform(

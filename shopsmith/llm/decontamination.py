@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsmith.llm.tables import broadcast_if_small, read_table, without_ids
+from shopsmith.llm.tables import broadcast_if_small, numbered_rows, read_table, without_ids
 from shopsmith.sources.checkpoints import materialize, materialize_table
 
 WINDOW = 13
@@ -142,9 +142,10 @@ def _every_row(docs: DataFrame, first: DataFrame, id_col: str, text_col: str) ->
     return docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text")).alias("doc")).join(first, "doc")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents that are not contaminated by the items, with all their columns."""
-    return without_ids(docs, contamination(docs, items, id_col, text_col).where("contaminated"), id_col)
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """Rows whose text is not contaminated by the items, with all their columns."""
+    rows, number = numbered_rows(docs)
+    return without_ids(rows, contamination(rows, items, number, text_col).where("contaminated"), number).drop(number)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ the reference finds the longest match in one step per character.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from shopsmith.llm.tables import WordMemo, map_texts, read_table
+from shopsmith.llm.tables import WordMemo, map_texts, read_table, worker_memory
 
 #: Documents per language and characters of them that the reference is made of.
 REFERENCE_DOCS = 200
@@ -81,7 +80,7 @@ class CrossParser(WordMemo):
     """
 
     def __init__(self, references: tuple[tuple[str, str], ...]):
-        super().__init__(size=150_000)  # parsing a word again costs more than elsewhere
+        super().__init__(room=30_000_000)  # parsing a word again costs more than elsewhere
         self.languages = [language for language, _ in references]
         self.automata = [suffix_automaton(text) for _, text in references]
         self.bits = np.array([math.log2(len(text) + 2) for _, text in references])
@@ -106,11 +105,6 @@ class CrossParser(WordMemo):
         return self.languages[best], float(1 / np.exp2(np.maximum(cost[best] - cost, -1000)).sum())
 
 
-@functools.lru_cache(maxsize=2)
-def _parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(references)
-
-
 def reference_texts(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[tuple[str, str], ...]:
     """Reference text per language from about ``REFERENCE_DOCS`` documents
     each, chosen by a hash of their id: their words with one space between,
@@ -136,7 +130,7 @@ def identify_languages(docs: DataFrame, references: tuple[tuple[str, str], ...],
     """
 
     def score(texts: list[str]) -> list[pa.Array]:
-        parser = _parser(references)
+        parser = worker_memory(CrossParser, references)
         found = [parser.predict(t) for t in texts]
         return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 

@@ -19,12 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from shopsmith.llm.components import connected_components
-from shopsmith.llm.tables import map_texts, read_table, without_ids
+from shopsmith.llm.tables import map_texts, numbered_rows, read_table, without_ids
 from shopsmith.sources.checkpoints import materialize, materialize_table
 
 SHINGLE_WORDS = 3
@@ -163,21 +163,11 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, id_col: str =
     return marked.join(named, F.col("fingerprint") == F.col("fp"), "left").select(id_col, "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id.
-
-    Of rows that repeat an id one stays. Documents without an id can't be
-    told apart by it and stay.
-    """
-    groups = materialize_table(near_duplicates(docs, SHINGLE_WORDS, id_col, text_col))
-    kept = without_ids(docs, groups.where(F.col(id_col) != F.col("component_id")), id_col)
-    repeated = materialize(groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, id_col, "left_semi").withColumn(
-        "_n", F.row_number().over(Window.partitionBy(id_col).orderBy(F.col(text_col).cast("string")))
-    )
-    return without_ids(kept, repeated, id_col).union(again.where("_n = 1").select(kept.columns))
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The first row of each near-duplicate group, with or without an id."""
+    rows, number = numbered_rows(docs)
+    groups = near_duplicates(rows, SHINGLE_WORDS, number, text_col)
+    return without_ids(rows, groups.where(F.col(number) != F.col("component_id")), number).drop(number)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

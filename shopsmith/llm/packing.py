@@ -8,7 +8,6 @@ sequences of which pattern are cut, so the optimisation works on at most
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import zlib
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shopsmith.llm.ranking import gapless_rank
-from shopsmith.llm.tables import WordMemo, read_table, slices
+from shopsmith.llm.tables import WordMemo, read_table, slices, worker_memory
 from shopsmith.sources.checkpoints import materialize_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -43,7 +42,7 @@ class WordEncoder(WordMemo):
     """
 
     def __init__(self, tokenizer_path: str):
-        super().__init__(size=150_000)  # encoding a word again costs more than elsewhere
+        super().__init__(room=30_000_000)  # encoding a word again costs more than elsewhere
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -70,11 +69,6 @@ class WordEncoder(WordMemo):
         return b"".join(map(self.__getitem__, re.findall(r"[^ \n]+", text) if odd else text.split()))
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(tokenizer_path: str) -> WordEncoder:
-    return WordEncoder(tokenizer_path)
-
-
 def cut_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -89,7 +83,7 @@ def cut_documents(
     end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
+        encoder = worker_memory(WordEncoder, tokenizer_path)
         for batch in chain.from_iterable(map(slices, batches)):
             rows: list[int] = []
             pieces: list[tuple[int, int, int, int]] = []

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, text_column
+from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, text_column, worker_memory
 
 #: Documents that the random field is fitted on.
 TRAINING_DOCS = 6_000
@@ -50,6 +50,8 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 PARTS = struct.Struct("13f")
 #: Length in tokens of the pieces of text that training looks at; decoding has no limit.
 TRAINING_TOKENS = 16
+#: Pieces grow by a secret that does not end within them; longer ones are not learned from.
+LONGEST_PIECE = 128
 
 Span = tuple[int, int, str]
 
@@ -129,10 +131,13 @@ def features(tokens: list[str], at: int, kind: tuple[bool, bool, bool]) -> list[
     return [*shape_slots(shape(token, token.lower())), own[0], previous[1], *second[2:4], *third[2:4], following[4], file_slot(kind, is_mixed(token))]
 
 
-@functools.lru_cache(maxsize=2)
+def _field(emission: bytes, transition: bytes) -> Field:
+    return Field(np.frombuffer(emission).reshape(-1, 3), np.frombuffer(transition).reshape(3, 3))
+
+
 def _restored(emission: bytes, transition: bytes) -> Field:
     """The same field for all tasks of a Python worker, so that they share what it remembers."""
-    return Field(np.frombuffer(emission).reshape(-1, 3), np.frombuffer(transition).reshape(3, 3))
+    return worker_memory(_field, emission, transition)
 
 
 class Field(WordMemo):
@@ -143,7 +148,7 @@ class Field(WordMemo):
     """
 
     def __init__(self, emission: np.ndarray, transition: np.ndarray):
-        super().__init__(100_000)
+        super().__init__(room=25_000_000)
         self.emission, self.transition = emission, transition
         self.rows: list[list[float]] = []
         self.shapes: dict[tuple[int, ...], tuple[float, ...]] = {}
@@ -280,7 +285,8 @@ def training_pieces(text: str) -> list[tuple[list[list[int]], list[int]]]:
             end += 1
         words = text[matches[start].start() : matches[min(end, len(tags)) - 1].end()]
         order = (not DIGIT.search(words), crc32(words.encode("utf-8", "replace")), start)
-        pieces[any(tags[start:end])].append((order, tags[start:end][: 2 * TRAINING_TOKENS]))
+        if end - start <= LONGEST_PIECE:
+            pieces[any(tags[start:end])].append((order, tags[start:end]))
         start = end
     tokens, kind = padded([m[0] for m in matches]), file_kind(text)
     return [

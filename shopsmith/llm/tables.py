@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from sys import getsizeof
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from shopsmith.sources.checkpoints import materialize
+from shopsmith.sources.checkpoints import materialize, materialize_table
 
 #: Most rows of a side that is sent to every executor; beyond it Spark shuffles both sides.
 BROADCAST_ROWS = 200_000
@@ -54,19 +55,39 @@ def map_texts(
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
 
 
+_held: dict[tuple, object] = {}
+
+
+def worker_memory(make: Callable, *key: object):
+    """``make(*key)``, kept by a Python worker from task to task.
+
+    Spark hands the same workers to one operator after the other. A worker
+    holds what one of them remembers: it is freed when another one asks.
+    """
+    wanted = (make, *key)
+    if wanted not in _held:
+        _held.clear()
+        pa.default_memory_pool().release_unused()
+        _held[wanted] = make(*key)
+    return _held[wanted]
+
+
 class WordMemo(dict):
     """Remembers ``compute(word)`` for the words met so far.
 
-    A full memory becomes the older generation, from which frequent words
-    return, and long words (whole paragraphs, where a script has no spaces)
-    are not kept. So memory stays bounded, and results never depend on it.
+    A memory that fills ``room`` bytes becomes the older generation, from
+    which frequent words return, and long words (whole paragraphs, where a
+    script has no spaces) are not kept. So memory stays bounded, and results
+    never depend on it.
     """
 
     LONG = 64
+    #: Bytes that an entry takes beside its word and value.
+    ENTRY = 100
 
-    def __init__(self, size: int = 50_000):
+    def __init__(self, room: int = 12_000_000):
         super().__init__()
-        self.size, self.older = size, {}
+        self.room, self.left, self.older = room, room, {}
 
     def compute(self, word: str):
         raise NotImplementedError
@@ -77,9 +98,10 @@ class WordMemo(dict):
         value = self.older.get(word)
         if value is None:
             value = self.compute(word)
-            if len(self) >= self.size:
-                self.older = dict(self)
+            if self.left < 0:
+                self.older, self.left = dict(self), self.room
                 self.clear()
+        self.left -= getsizeof(word) + getsizeof(value) + self.ENTRY
         self[word] = value
         return value
 
@@ -101,6 +123,17 @@ def text_column(compute: Callable[[list[str]], list], kind: pa.DataType) -> Call
     return lambda text: run(text.cast("string"))
 
 
+def numbered_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The table, written once with a number for each row, and the name of that new column.
+
+    Rows that repeat an id or have none can be told apart by it.
+    """
+    name = "row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return materialize_table(docs.withColumn(name, F.monotonically_increasing_id())), name
+
+
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """Documents whose id is not in ``ids``; whole texts are only shuffled
     when the ids are too many to send to every executor."""

@@ -10,7 +10,6 @@ words.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from shopsmith.llm.tables import map_texts, read_table
+from shopsmith.llm.tables import map_texts, read_table, worker_memory
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -119,11 +118,6 @@ class PieceCounter:
         return total + sum(p >= done for p in here)
 
 
-@functools.lru_cache(maxsize=2)
-def _counter(model_path: str) -> PieceCounter:
-    return PieceCounter(model_path)
-
-
 def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``n_tokens`` of every whole text, as the sentencepiece model gives them.
 
@@ -133,7 +127,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     """
 
     def score(texts: list[str]) -> list[pa.Array]:
-        return [pa.array(map(_counter(model_path).count, texts), pa.int64())]
+        return [pa.array(map(worker_memory(PieceCounter, model_path).count, texts), pa.int64())]
 
     return map_texts(docs, id_col, text_col, [StructField("n_tokens", LongType())], score)
 
@@ -145,7 +139,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: s
     def score(texts: list[str]) -> list[pa.Array]:
         return [
             pa.array((len(t.encode()) for t in texts), pa.int64()),
-            pa.array(map(_counter(model).count, texts), pa.int64()),
+            pa.array(map(worker_memory(PieceCounter, model).count, texts), pa.int64()),
         ]
 
     fields = [StructField("n_bytes", LongType()), StructField("n_tokens", LongType())]

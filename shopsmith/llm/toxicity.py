@@ -10,7 +10,6 @@ scores whole texts.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
-from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, slices, text_column
+from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, slices, text_column, worker_memory
 
 #: Labelled documents that the voters and the classifier are fitted on.
 TRAINING_DOCS = 12_000
@@ -68,11 +67,6 @@ class Matcher(WordMemo):
         return sorted(set().union(*set(map(self.__getitem__, text.lower().split()))))
 
 
-@functools.lru_cache(maxsize=4)
-def _matcher(lexicon: tuple[str, ...]) -> Matcher:
-    return Matcher(lexicon)
-
-
 def find_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> tuple[str, ...]:
     """Entries much more frequent in toxic than in clean documents, most evidence first."""
 
@@ -185,14 +179,14 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 def map_matches(docs: DataFrame, lexicon: tuple[str, ...], id_col: str, text_col: str) -> DataFrame:
     """``matches``: the numbers of the lexicon entries in each whole text."""
     def score(texts: list[str]) -> list[pa.Array]:
-        return [pa.array([_matcher(lexicon).match(t) for t in texts], pa.list_(pa.int64()))]
+        return [pa.array([worker_memory(Matcher, lexicon).match(t) for t in texts], pa.list_(pa.int64()))]
 
     return map_texts(docs, id_col, text_col, [StructField("matches", ArrayType(LongType()))], score)
 
 
 def toxicity_scores(texts: list[str], classifier: Classifier) -> np.ndarray:
     """Probability of toxicity of each text; one without any entry gets that of the bias."""
-    matcher = _matcher(tuple(entry for entry, _ in classifier.weights))
+    matcher = worker_memory(Matcher, tuple(entry for entry, _ in classifier.weights))
     weights = np.array([weight for _, weight in classifier.weights])
     odds = np.array([weights[matcher.match(t)].sum() for t in texts], np.float64) + classifier.bias
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))

@@ -60,6 +60,12 @@ def test_drop_keeps_clean_documents_and_columns(spark):
     assert kept.columns == ["doc_id", "text", "score"]
 
 
+def test_rows_are_judged_by_their_own_text(spark):
+    items = spark.createDataFrame([(1, LONG_ITEM)], "item_id long, text string")
+    docs = spark.createDataFrame([(5, LONG_ITEM), (5, "clean"), (None, LONG_ITEM), (None, "clean too")], "doc_id long, text string")
+    assert sorted(r.text for r in drop_contaminated(docs, items).collect()) == ["clean", "clean too"]
+
+
 def test_plan_runs_no_python(spark):
     items = spark.createDataFrame([(1, LONG_ITEM)], "item_id long, text string")
     plan = contamination(documents(spark, ["a b c"]), items)._jdf.queryExecution().toString()

@@ -67,6 +67,9 @@ def test_odd_rows(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_rows_without_id_stay(spark):
-    docs = spark.createDataFrame([(None, "one text"), (1, "one text"), (2, "another text")], "doc_id long, text string")
-    assert drop_near_duplicates(docs).count() == 3
+def test_rows_are_judged_by_their_own_text(spark):
+    """Ids that are missing or repeat don't matter, nor does a column named like the row number."""
+    rows = [(None, "one text", 7), (1, "one text", 7), (2, "another text", 7), (2, "one text", 7), (2, "third text", 7)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, row int"))
+    assert kept.columns == ["doc_id", "text", "row"] and {r.row for r in kept.collect()} == {7}
+    assert sorted(r.text for r in kept.collect()) == ["another text", "one text", "third text"]

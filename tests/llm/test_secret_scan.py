@@ -97,3 +97,10 @@ def test_field_learns_from_rare_secrets(spark, monkeypatch):
     monkeypatch.setattr(secret_scan, "TRAINING_DOCS", 20)
     texts = [f"deploy with key {HEX_KEY} today" if i == 1234 else f"order {i} was sent" for i in range(3000)]
     assert train_field(documents(spark, texts)) is not None
+
+
+def test_long_secrets_are_learned_whole():
+    """A made-up key of 81 tokens, then plain words."""
+    secret = "=".join(["Zx9Qw7"] * 41)
+    (_, tags), *_ = [p for p in secret_scan.training_pieces(f"password: {secret} and then some more words") if any(p[1])]
+    assert tags.count(secret_scan.BEGIN) == 1 and tags.count(secret_scan.INSIDE) == 80
