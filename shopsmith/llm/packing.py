@@ -42,7 +42,7 @@ class WordEncoder(WordMemo):
     """
 
     def __init__(self, tokenizer_path: str):
-        super().__init__(room=30_000_000)  # encoding a word again costs more than elsewhere
+        super().__init__(room=20_000_000)  # encoding a word again costs more than elsewhere
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 

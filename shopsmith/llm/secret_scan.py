@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from shopsmith.llm.tables import WordMemo, map_texts, read_table, sample_rows, text_column, worker_memory
+from shopsmith.llm.tables import WordMemo, broadcast_if_small, map_texts, read_table, sample_rows, text_column, worker_memory
+from shopsmith.sources.checkpoints import materialize, materialize_table
 
 #: Documents that the random field is fitted on.
 TRAINING_DOCS = 6_000
@@ -148,7 +149,7 @@ class Field(WordMemo):
     """
 
     def __init__(self, emission: np.ndarray, transition: np.ndarray):
-        super().__init__(room=25_000_000)
+        super().__init__(room=15_000_000)
         self.emission, self.transition = emission, transition
         self.rows: list[list[float]] = []
         self.shapes: dict[tuple[int, ...], tuple[float, ...]] = {}
@@ -296,21 +297,30 @@ def training_pieces(text: str) -> list[tuple[list[list[int]], list[int]]]:
     ]
 
 
-def train_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Field | None:
-    """Fit the random field on up to about ``TRAINING_DOCS`` documents, tagged
-    by the patterns: half of them from all that hold a match, however rare
-    those are. None if no document holds a secret to learn from."""
+def train_field(docs: DataFrame, text_col: str = "text") -> Field | None:
+    """Fit the random field on up to about ``TRAINING_DOCS`` different texts,
+    tagged by the patterns: half of them from all that hold a match, however
+    rare those are. None if no document holds a secret to learn from.
+
+    Matches are counted in one pass over all texts. Only the chosen ones are
+    read again, in stages of their own, so that no executor runs two Python
+    workers for one task.
+    """
     pair = StructType([StructField("features", ArrayType(ArrayType(LongType()))), StructField("tags", ArrayType(LongType()))])
 
-    def score(texts: list[str]) -> list[pa.Array]:
+    def matches(texts: list[str]) -> list[pa.Array]:
+        return [pa.array((len(base_spans(t)) for t in texts), pa.int64())]
+
+    def pieces(texts: list[str]) -> list[pa.Array]:
         kind = pa.list_(pa.struct([("features", pa.list_(pa.list_(pa.int64()))), ("tags", pa.list_(pa.int64()))]))
         return [pa.array([[{"features": f, "tags": t} for f, t in training_pieces(text)] for text in texts], kind)]
 
-    matches = text_column(lambda texts: [float(len(base_spans(t))) for t in texts], pa.float64())(F.col(text_col))
-    with_match = sample_rows(docs.where(matches > 0), id_col, TRAINING_DOCS // 2)
-    without = sample_rows(docs, id_col, TRAINING_DOCS // 2).where(matches == 0)
-    sample = with_match.select(id_col, text_col).union(without.select(id_col, text_col))
-    found = map_texts(sample, id_col, text_col, [StructField("pieces", ArrayType(pair))], score)
+    texts = docs.select(F.xxhash64(F.col(text_col).cast("string")).alias("key"), F.col(text_col).cast("string").alias("text"))
+    counts = map_texts(texts, "key", "text", [StructField("n", LongType())], matches)
+    counts = materialize_table(counts.groupBy("key").agg(F.max("n").alias("n")))
+    chosen = [sample_rows(counts.where(some), "key", TRAINING_DOCS // 2).select("key") for some in ("n > 0", "n = 0")]
+    sample = texts.join(broadcast_if_small(materialize(chosen[0].union(chosen[1]))), "key").dropDuplicates(["key"])
+    found = map_texts(materialize_table(sample), "key", "text", [StructField("pieces", ArrayType(pair))], pieces)
     order = [F.array_max("r.tags") == OUTSIDE, F.xxhash64("r.tags", "r.features")]  # secrets first
     rows = found.select(F.explode("pieces").alias("r")).orderBy(*order).limit(2 * TRAINING_DOCS).select("r.*").toArrow()
     sequences = list(zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()))
@@ -372,9 +382,9 @@ def find_secrets(docs: DataFrame, field: Field | None, id_col: str = "doc_id", t
     return map_texts(docs, id_col, text_col, fields, score)
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """All documents, with ``[SECRET]`` in place of every secret (null texts stay null)."""
-    field = train_field(docs, id_col, text_col)
+    field = train_field(docs, text_col)
     clean = text_column(lambda texts: [redact(t, field) for t in texts], pa.string())
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), clean(F.col(text_col))))
 
