@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopsmith.functions.dates import month_start
+from shopsmith.functions.dates import AsOf, as_of_date, as_of_ts, month_start
 from shopsmith.operators.quantiles import values_at_ranks
 from shopsmith.sources.checkpoints import materialize
 
@@ -114,3 +114,26 @@ def reactivated_customers(orders: DataFrame, gap_days: int = 180) -> DataFrame:
         F.count("*").alias("reactivated_buyers"),
         F.avg("gap").alias("avg_gap_days"),
     )
+
+
+def time_to_next_purchase(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Share of buyers still waiting after so many days (a Kaplan-Meier estimate).
+
+    Every purchase day starts a wait until the partner's next one; the last
+    wait is still open at ``as_of``. Waits after a first purchase are kept
+    apart from later ones. The running sums work on one row per length.
+    """
+    days = _known_dated(orders).where(F.col("create_date") <= as_of_ts(as_of)).select("partner_id", F.to_date("create_date").alias("day")).distinct()
+    own = Window.partitionBy("partner_id").orderBy("day")
+    following = F.lead("day").over(own)
+    waits = days.select(
+        F.when(F.lag("day").over(own).isNull(), "first").otherwise("later").alias("purchase"),
+        F.datediff(F.coalesce(following, as_of_date(as_of)), F.col("day")).alias("days"),
+        following.isNotNull().alias("ended"),
+    )
+    lengths = waits.groupBy("purchase", "days").agg(F.count("*").alias("waits"), F.count_if("ended").alias("returned"))
+    by_days = Window.partitionBy("purchase").orderBy("days")
+    longer = by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    risk = lengths.withColumn("at_risk", F.sum("waits").over(longer)).where("returned > 0")
+    left = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_days)
+    return risk.select("purchase", "days", "at_risk", "returned", left.alias("share_waiting"))

@@ -206,11 +206,11 @@ def customer_type_sales(clean: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def province_customer_counts(clean: DataFrame, backfilled: DataFrame) -> DataFrame:
-    """Clean customers per proper-cased home province (after backfill), with its region."""
-    homes = clean.select("partner_id").join(backfilled.select("partner_id", "province_city"), "partner_id", "inner")
+def province_customer_counts(clean: DataFrame) -> DataFrame:
+    """Clean customers per proper-cased home province, with its region. Build
+    the customer view from backfilled details, so that fewer homes are missing."""
     return (
-        homes.groupBy(proper_case(F.col("province_city")).alias("province"))
+        clean.groupBy(proper_case(F.col("province_city")).alias("province"))
         .agg(F.count("*").alias("customers"))
         .select("province", region_of(F.col("province")).alias("region"), "customers")
     )

@@ -17,16 +17,19 @@ from shopsmith.functions.sql_functions import PARTNER_CLEANING_QUERY, register_c
 from shopsmith.operators import (
     address,
     approx,
+    catalogue,
     cohorts,
     corrections,
     customers,
     demographics,
     models,
+    partner_groups,
+    partner_history,
     quality,
     sales,
     text_cleaning,
 )
-from shopsmith.plans import pipeline
+from shopsmith.plans import pipeline, sales_model
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.tables import SHOP_TABLES, output_root, table_path, write_table
 
@@ -242,7 +245,7 @@ def customer_type_sales(spark: SparkSession, tables_dir: str, as_of: AsOf = None
 def province_customer_counts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     shop = Shop(spark, tables_dir)
     backfilled = address.backfill_address(shop.info, address.preferred_address(shop.orders))
-    return customers.province_customer_counts(customers.customer_clean(shop.info, shop.partner, as_of), backfilled)
+    return customers.province_customer_counts(customers.customer_clean(backfilled, shop.partner, as_of))
 
 
 def top_customers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
@@ -419,3 +422,44 @@ def sql_cleaning_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every partner's name and email, cleaned by functions that SQL queries can call."""
     register_cleaning_functions(spark)
     return spark.sql(PARTNER_CLEANING_QUERY, info=Shop(spark, tables_dir).info)
+
+
+def resolve_duplicate_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One master id for partners who share an email or phone number, directly or through others."""
+    return partner_groups.resolve_duplicate_partners(Shop(spark, tables_dir).info)
+
+
+def partner_info_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was on record about each partner at any date."""
+    shop = Shop(spark, tables_dir)
+    return partner_history.partner_info_history(shop.info, shop.fixes)
+
+
+def cleaning_change_log(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Write every value that the cleaning of partner details changes, for review or undoing."""
+    shop = Shop(spark, tables_dir)
+    log = partner_history.cleaning_change_log(shop.info, shop.orders, shop.fixes, as_of)
+    return _write_and_read(spark, log, "cleaning_change_log", "changes")
+
+
+def clean_product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalogue with one spelling per category and missing categories filled."""
+    return _write_and_read(spark, catalogue.clean_product_catalogue(Shop(spark, tables_dir).product), "clean_product_catalogue", "product")
+
+
+def dashboard_sales_model(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Write the dashboard's sales lines and the rejected ones, and return the former."""
+    out = job_dir(spark, "dashboard_sales_model")
+    sales_model.write_sales_model(spark, tables_dir, out, as_of)
+    return sales_model.read_sales_model(spark, out)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that are often in the same order, for bundles and shelf placement."""
+    shop = Shop(spark, tables_dir)
+    return catalogue.products_bought_together(shop.lines, shop.product)
+
+
+def time_to_next_purchase(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How long buyers take to come back, with those still away counted as waiting."""
+    return cohorts.time_to_next_purchase(Shop(spark, tables_dir).orders, as_of)

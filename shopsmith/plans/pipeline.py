@@ -13,6 +13,7 @@ from shopsmith.functions.dates import AsOf
 from shopsmith.operators import address, corrections, customers, demographics, sales, text_cleaning
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.checkpoints import materialize
+from shopsmith.sources.csv_exports import read_csv_exports
 from shopsmith.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, schema_mismatches, table_path, write_table
 
 PARTNER_COLUMNS = list(SCHEMAS["partner_info"].fieldNames()) + ["age"]
@@ -175,3 +176,14 @@ def publish_report_views(spark: SparkSession, tables_dir: str, out_dir: str, as_
         part = spark.table(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("view_name"), "row_count")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def import_csv_exports(spark: SparkSession, paths: list[str], table: str, out_dir: str) -> DataFrame:
+    """Load CSV exports of a shop table, in any column order, into ``out_dir``.
+
+    Rows with a value that does not fit its column go to ``out_dir/rejected.parquet``
+    with their file and raw text; all others are returned as stored.
+    """
+    rows, rejected = read_csv_exports(spark, paths, SCHEMAS[table])
+    write_table(rejected, table_path(out_dir, "rejected"))
+    return spark.read.parquet(write_table(rows, table_path(out_dir, table)))

@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from shopsmith.sources.csv_exports import read_csv_exports
+
 MONEY = DecimalType(18, 2)
 
 
@@ -94,14 +96,19 @@ def load_tables(
     spark: SparkSession, tables_dir: str, names: tuple[str, ...] = SHOP_TABLES, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Open shop tables by name. ``fmt='csv'`` reads spreadsheet exports
-    (``<name>.csv`` with a header row) with the same declared schemas."""
+    (``<name>.csv`` with a header row) with the same declared schemas, by
+    column name; it fails if a value does not fit its column. To set such rows
+    aside instead, use ``csv_exports.read_csv_exports``."""
     if fmt == "parquet":
         return {n: read_table(spark, tables_dir, n) for n in names}
     if fmt == "csv":
-        return {
-            n: spark.read.schema(SCHEMAS[n]).option("header", True).csv(os.path.join(tables_dir, f"{n}.csv"))
-            for n in names
-        }
+        tables = {}
+        for n in names:
+            tables[n], unfit = read_csv_exports(spark, [os.path.join(tables_dir, f"{n}.csv")], SCHEMAS[n])
+            first = unfit.first()
+            if first:
+                raise ValueError(f"{n}: a value does not fit its column in {first.file}: {first.raw[:200]}")
+        return tables
     raise ValueError(f"unsupported format: {fmt}")
 
 
