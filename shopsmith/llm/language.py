@@ -24,6 +24,8 @@ from shopsmith.llm.tables import WordMemo, map_texts, read_table, worker_memory
 #: Documents per language and characters of them that the reference is made of.
 REFERENCE_DOCS = 200
 REFERENCE_CHARS = 60_000
+#: Length of the pieces that reference text is put together from.
+PIECE_CHARS = 100
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -106,17 +108,29 @@ class CrossParser(WordMemo):
 
 
 def reference_texts(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[tuple[str, str], ...]:
-    """Reference text per language from about ``REFERENCE_DOCS`` documents
-    each, chosen by a hash of their id: their words with one space between,
-    up to ``REFERENCE_CHARS`` characters, the same share of each document."""
-    known = labelled.where(F.col(lang_col).isNotNull())
+    """Reference text per language, up to about ``REFERENCE_CHARS`` characters
+    from about ``REFERENCE_DOCS`` documents chosen by a hash of their id.
+
+    Each document gives the same share, in pieces from hash-chosen places all
+    over its text, so that headers or menus which many documents share don't
+    fill the reference. Fewer documents give more pieces each.
+    """
+    known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     share: Column = F.lit(0.0)
+    pieces: Column = F.lit(1)
     for language, count in known.groupBy(lang_col).count().collect():
-        share = F.when(F.col(lang_col) == language, REFERENCE_DOCS / count).otherwise(share)
+        here = F.col(lang_col) == language
+        share = F.when(here, REFERENCE_DOCS / count).otherwise(share)
+        pieces = F.when(here, -(-2 * REFERENCE_CHARS // (PIECE_CHARS * min(count, REFERENCE_DOCS)))).otherwise(pieces)
     chosen = F.pmod(F.xxhash64(F.lit("reference"), F.col(id_col)), F.lit(1_000_000)) < share * 1_000_000
+    room = F.length(text_col) - PIECE_CHARS
+    places = F.transform(F.sequence(F.lit(1), pieces), lambda i: F.pmod(F.xxhash64(F.col(id_col), i), F.greatest(room, F.lit(0)) + 1).cast("int"))
+    parts = F.transform(F.array_distinct(places), lambda at: F.substring(F.col(text_col), at + 1, F.lit(PIECE_CHARS)))
     texts: dict[str, list[str]] = {}
-    for language, text in known.where(chosen).select(lang_col, F.substring(text_col, 1, 20 * REFERENCE_CHARS // REFERENCE_DOCS)).orderBy(id_col).collect():
-        texts.setdefault(language, []).append(" ".join(LETTERS.findall((text or "").lower())))
+    for language, found, whole in known.where(chosen).select(lang_col, parts, room <= 0).orderBy(id_col).collect():
+        words = [LETTERS.findall(part.lower()) for part in found]
+        inside = words if whole else [w[1:-1] for w in words]  # pieces begin and end within words
+        texts.setdefault(language, []).append(" ".join(w for some in inside for w in some))
     each = {language: REFERENCE_CHARS // max(1, len(found)) for language, found in texts.items()}
     return tuple((k, " ".join([" ", *(t[: each[k]] for t in v), " "])) for k, v in sorted(texts.items()))
 

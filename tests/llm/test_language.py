@@ -1,3 +1,7 @@
+import random
+
+from pyspark.sql import functions as F
+
 from shopsmith.llm.language import CrossParser, identify_languages, phrases, reference_texts, suffix_automaton
 from tests.llm.rows import documents, odd_documents
 
@@ -34,3 +38,18 @@ def test_languages_and_odd_rows(spark):
 def test_references_skip_unlabelled_documents(spark):
     rows = [(1, "one two", "en"), (2, "drei", None), (3, None, "fr")]
     assert dict(reference_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string")))["en"].split() == ["one", "two"]
+
+
+def test_a_shared_header_does_not_fill_the_reference(spark):
+    """Made-up languages; every document begins with the same long foreign header."""
+    draw = random.Random(8)
+    parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "erf", "ung", "icht"]}
+    header = " ".join("".join(draw.choices(["zyx", "qev", "jop", "wix"], k=3)) for _ in range(900))
+    rows = []
+    for i in range(60):
+        lang = "aa" if i % 2 else "bb"
+        rows.append((i, header + " " + " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(900)), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    bodies = docs.withColumn("text", F.substring("text", len(header) + 2, 10**6))
+    found = identify_languages(bodies, reference_texts(docs)).join(docs, "doc_id")
+    assert found.where("lang_pred = lang").count() == 60
