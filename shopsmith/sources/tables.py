@@ -186,7 +186,10 @@ def _commits(spark: SparkSession, root: str) -> DataFrame:
     schema = "batch bigint, attempt string"
     try:
         return spark.read.schema(schema).parquet(os.path.join(root, COMMITS))
-    except AnalysisException:  # nothing is committed yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # nothing is committed yet
         return spark.createDataFrame([], schema)
 
 
