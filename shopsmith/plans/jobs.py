@@ -26,7 +26,10 @@ from shopsmith.operators import (
     partner_groups,
     partner_history,
     quality,
+    recommendations,
     sales,
+    similar_names,
+    sketches,
     text_cleaning,
 )
 from shopsmith.plans import pipeline, sales_model
@@ -463,3 +466,21 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_to_next_purchase(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """How long buyers take to come back, with those still away counted as waiting."""
     return cohorts.time_to_next_purchase(Shop(spark, tables_dir).orders, as_of)
+
+
+def mergeable_sales_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a small summary of each day and region, and estimate the last
+    twelve months before every month's end from these summaries alone."""
+    daily = sketches.daily_sales_sketches(sales.with_region(Shop(spark, tables_dir).clean_orders))
+    return sketches.trailing_sales(_write_and_read(spark, daily, "mergeable_sales_sketches", "daily_sales"))
+
+
+def similar_partner_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that differ by at most two characters, to spot misspellings and partners entered twice."""
+    return similar_names.similar_partner_names(Shop(spark, tables_dir).info)
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Five products for every known buyer that they have not bought yet."""
+    shop = Shop(spark, tables_dir)
+    return recommendations.product_recommendations(shop.order_lines, shop.orders, shop.product, as_of)
