@@ -10,7 +10,7 @@ run at one row per partner.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsmith.functions.money import zero_total
@@ -23,15 +23,16 @@ from shopsmith.sources.checkpoints import materialize
 
 
 
-def customer_clean(info: DataFrame, partner: DataFrame, as_of: AsOf = None) -> DataFrame:
+def customer_clean(info: DataFrame, partner: DataFrame, as_of: AsOf = None, age: Column | None = None) -> DataFrame:
     """Customers who are not suppliers, with age, age group and B2B/B2C type.
 
-    The age is taken from the stored birthday (outliers are not removed here).
+    The age is taken from the stored birthday (outliers are not removed here),
+    unless ``age`` names another one.
     """
     flags = partner.where((F.col("is_customer") == 1) & (F.col("is_supplier") == 0)).select(
         "partner_id", "is_supplier"
     )
-    age = exact_age(F.col("birthday"), as_of)
+    age = exact_age(F.col("birthday"), as_of) if age is None else age
     return info.join(flags, "partner_id", "inner").select(
         "partner_id",
         "partner_name",

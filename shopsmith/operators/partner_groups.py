@@ -36,3 +36,41 @@ def resolve_duplicate_partners(info: DataFrame) -> DataFrame:
     return named.join(named.groupBy("master_id").agg(F.count("*").alias("group_size")), "master_id").select(
         "partner_id", "master_id", "group_size"
     )
+
+
+def merge_duplicate_partners(info: DataFrame, orders: DataFrame, groups: DataFrame) -> DataFrame:
+    """One record per group of ``resolve_duplicate_partners``, with all its orders.
+
+    Each detail comes from the smallest partner id that has one; blank text
+    counts as none. Orders are summed per partner before they meet the groups.
+    """
+    masters = groups.select("partner_id", "master_id")
+
+    def first_known(field: str) -> Column:
+        value = F.col(field)
+        known = F.trim(value) != "" if dict(info.dtypes)[field] == "string" else value.isNotNull()
+        return F.min(F.when(known, F.struct("partner_id", field)))[field].alias(field)
+
+    fields = [c for c in info.columns if c != "partner_id"]
+    people = info.join(masters, "partner_id").groupBy("master_id").agg(F.count("*").alias("merged_partners"), *map(first_known, fields))
+    placed = orders.where("partner_id is not null").groupBy("partner_id")
+    placed = placed.agg(F.count("*").alias("orders"), F.sum("total").alias("total_spent"), F.max("create_date").alias("last_purchase_date"))
+    together = placed.join(masters, "partner_id").groupBy("master_id")
+    together = together.agg(F.sum("orders").alias("orders"), F.sum("total_spent").alias("total_spent"), F.max("last_purchase_date").alias("last_purchase_date"))
+    return people.join(together, "master_id", "left").select(
+        F.col("master_id").alias("partner_id"),
+        "merged_partners",
+        *fields,
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.col("total_spent").cast("decimal(28,2)").alias("total_spent"),
+        "last_purchase_date",
+    )
+
+
+def orders_of_masters(orders: DataFrame, groups: DataFrame) -> DataFrame:
+    """Orders with the master id in place of merged ids. Guest orders stay out
+    of the join, where they would be one group."""
+    merged = groups.where("partner_id <> master_id").select("partner_id", "master_id")
+    known = orders.where("partner_id is not null").join(merged, "partner_id", "left")
+    known = known.withColumn("partner_id", F.coalesce("master_id", "partner_id")).select(orders.columns)
+    return known.union(orders.where("partner_id is null"))

@@ -25,6 +25,8 @@ from shopsmith.operators import (
     models,
     partner_groups,
     partner_history,
+    provinces,
+    purchase_paths,
     quality,
     recommendations,
     sales,
@@ -34,6 +36,7 @@ from shopsmith.operators import (
 )
 from shopsmith.plans import pipeline, sales_model
 from shopsmith.plans.shop import Shop
+from shopsmith.sources.checkpoints import materialize_table
 from shopsmith.sources.tables import SHOP_TABLES, output_root, table_path, write_table
 
 
@@ -484,3 +487,39 @@ def product_recommendations(spark: SparkSession, tables_dir: str, as_of: AsOf =
     """Five products for every known buyer that they have not bought yet."""
     shop = Shop(spark, tables_dir)
     return recommendations.product_recommendations(shop.order_lines, shop.orders, shop.product, as_of)
+
+
+def merge_duplicate_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one record per person or company, and the orders under their ids."""
+    shop = Shop(spark, tables_dir, materialized=True)
+    groups = materialize_table(partner_groups.resolve_duplicate_partners(shop.info))
+    _write_and_read(spark, partner_groups.orders_of_masters(shop.orders, groups), "merge_duplicate_partners", "shop_order")
+    merged = partner_groups.merge_duplicate_partners(shop.info, shop.orders, groups)
+    return _write_and_read(spark, merged, "merge_duplicate_partners", "partner_info")
+
+
+def standardise_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write partner details and orders with official province names, and list every spelling found."""
+    shop = Shop(spark, tables_dir, materialized=True)
+    spellings = materialize_table(provinces.province_spellings(shop.info, shop.orders))
+    for name, df, column in (("partner_info", shop.info, "province_city"), ("shop_order", shop.orders, "shipping_province_city")):
+        _write_and_read(spark, provinces.with_official_names(df, column, spellings), "standardise_provinces", name)
+    return spellings
+
+
+def dashboard_sales_cube(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Write the dashboard's figures for every combination of its dimensions, with all totals."""
+    model = sales_model.sales_model_frame(Shop(spark, tables_dir), as_of).where("accepted")
+    return _write_and_read(spark, sales_model.sales_cube(model), "dashboard_sales_cube", "figures")
+
+
+def refresh_clean_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Clean partner details and orders, write the seven reports from them, and return the customers."""
+    written = pipeline.refresh_clean_reports(spark, tables_dir, job_dir(spark, "refresh_clean_reports"), as_of)
+    return spark.read.parquet(written["customer_clean"])
+
+
+def category_purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories that buyers move to from one purchase to the next."""
+    shop = Shop(spark, tables_dir)
+    return purchase_paths.category_purchase_paths(shop.order_lines, shop.orders, shop.product)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsmith.functions.bands import spending_band
@@ -14,7 +14,7 @@ from shopsmith.operators import address, corrections, customers, demographics, s
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.checkpoints import materialize
 from shopsmith.sources.csv_exports import read_csv_exports
-from shopsmith.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, schema_mismatches, table_path, write_table
+from shopsmith.sources.tables import KEYS, SCHEMAS, SHOP_TABLES, schema_mismatches, table_path, write_table, write_tables
 
 PARTNER_COLUMNS = list(SCHEMAS["partner_info"].fieldNames()) + ["age"]
 
@@ -135,7 +135,7 @@ REPORT_VIEWS = (
 )
 
 
-def report_frames(shop: Shop, as_of: AsOf = None) -> dict[str, DataFrame]:
+def report_frames(shop: Shop, as_of: AsOf = None, age: Column | None = None) -> dict[str, DataFrame]:
     """The seven report tables of the dashboard.
 
     The four per-partner tables (spending, frequency, monetary, recency) are
@@ -144,7 +144,7 @@ def report_frames(shop: Shop, as_of: AsOf = None) -> dict[str, DataFrame]:
     """
     stats = materialize(customers.partner_order_stats(shop.orders, as_of))
     return {
-        "customer_clean": customers.customer_clean(shop.info, shop.partner, as_of),
+        "customer_clean": customers.customer_clean(shop.info, shop.partner, as_of, age),
         "customer_spending": stats.select(
             "partner_id", F.col("monetary").alias("total_spent"), spending_band(F.col("monetary")).alias("spending_group")
         ),
@@ -178,6 +178,20 @@ def publish_report_views(spark: SparkSession, tables_dir: str, out_dir: str, as_
     return out
 
 
+def refresh_clean_reports(spark: SparkSession, tables_dir: str, out_dir: str, as_of: AsOf = None) -> dict[str, str]:
+    """Clean partner details and orders, write both under ``out_dir``, and write
+    the seven report tables from them under ``out_dir/reports``; returns the
+    folders of the reports. A rerun replaces all nine tables."""
+    stored = Shop(spark, tables_dir, materialized=True)
+    details = clean_partner_info_frame(stored.info, stored.orders, stored.fixes, as_of)
+    written = write_tables({"partner_info": details, "shop_order": clean_shop_orders_frame(stored.orders, stored.fixes)}, out_dir)
+    cleaned = Shop(spark, tables_dir)
+    cleaned.info = spark.read.parquet(written["partner_info"])
+    cleaned.orders = cleaned.clean_orders = spark.read.parquet(written["shop_order"])
+    reports = report_frames(cleaned, as_of, F.col("age"))
+    return {name: write_table(df, os.path.join(out_dir, "reports", name)) for name, df in reports.items()}
+
+
 def import_csv_exports(spark: SparkSession, paths: list[str], table: str, out_dir: str) -> DataFrame:
     """Load CSV exports of a shop table, in any column order, into ``out_dir``.
 

@@ -59,3 +59,30 @@ def read_sales_model(spark: SparkSession, out_dir: str, accepted: bool = True) -
     """The current sales lines, or those that were rejected."""
     lines = spark.read.schema(COLUMNS + ", accepted boolean").parquet(current_path(spark, table_path(out_dir, "sales_model")))
     return lines.where(F.col("accepted") == accepted).drop("accepted")
+
+
+CUBE_DIMENSIONS = ("month", "region", "category", "customer_type")
+
+
+def sales_cube(model: DataFrame) -> DataFrame:
+    """Figures for every combination of month, region, category and customer
+    type in the sales lines, with all subtotals and the grand total.
+
+    ``grouped_by`` names the dimensions of a row, since a dimension can be NULL
+    by itself. Lines are summed per order and category first, so that fewer
+    rows are multiplied for the sixteen groupings.
+    """
+    dated = model.withColumn("month", F.trunc("order_date", "month"))
+    summed = dated.groupBy(*CUBE_DIMENSIONS, "order_id", "partner_id").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
+    )
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS))
+    figures = summed.cube(*CUBE_DIMENSIONS).agg(
+        grouped_by.alias("grouped_by"),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("partner_id").alias("buyers"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+    )
+    return figures.select("grouped_by", *CUBE_DIMENSIONS, "lines", "orders", "buyers", "quantity", "revenue")
