@@ -16,6 +16,7 @@ from shopsmith.functions.dates import AsOf
 from shopsmith.functions.sql_functions import PARTNER_CLEANING_QUERY, register_cleaning_functions
 from shopsmith.operators import (
     address,
+    anonymised,
     approx,
     catalogue,
     cohorts,
@@ -523,3 +524,10 @@ def category_purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories that buyers move to from one purchase to the next."""
     shop = Shop(spark, tables_dir)
     return purchase_paths.category_purchase_paths(shop.order_lines, shop.orders, shop.product)
+
+
+def anonymised_customer_extract(spark: SparkSession, tables_dir: str, as_of: AsOf = None, k: int = 10) -> DataFrame:
+    """Write customer traits and spending bands that outsiders may see: at least ``k`` customers share each combination."""
+    shop = Shop(spark, tables_dir)
+    extract = anonymised.anonymised_customers(customers.customer_clean(shop.info, shop.partner, as_of), shop.orders, k)
+    return _write_and_read(spark, extract, "anonymised_customer_extract", "customers")
