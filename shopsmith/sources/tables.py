@@ -199,6 +199,17 @@ def batch_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
     return found and os.path.join(root, f"batch={batch_id}", f"attempt={found}")
 
 
+def batch_paths(spark: SparkSession, root: str, first: int, last: int) -> list[str]:
+    """Folders of the micro-batches from ``first`` to ``last``. One that is
+    not committed is an error: going on without it would drop its rows."""
+    log = _commits(spark, root).where(F.col("batch").between(first, last)).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    found = {r.batch: os.path.join(root, f"batch={r.batch}", f"attempt={r.attempt}") for r in log.collect()}
+    missing = [b for b in range(first, last + 1) if b not in found]
+    if missing:
+        raise RuntimeError(f"micro-batches {missing} are missing in {root}")
+    return [found[b] for b in range(first, last + 1)]
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     """Write the output of a micro-batch exactly once; returns its folder.
 

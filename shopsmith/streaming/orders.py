@@ -15,16 +15,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shopsmith.functions.bands import region_of, spending_band
 from shopsmith.functions.text import proper_case
-from shopsmith.sources.tables import SCHEMAS, batch_path, last_batch, read_batches, write_batch
+from shopsmith.sources.tables import SCHEMAS, batch_paths, last_batch, read_batches, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_LATE_AFTER = dt.timedelta(days=7)
@@ -41,29 +39,21 @@ def read_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     return reader.parquet(source)
 
 
-def _keep_first_arrival(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    first = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["loaded_at"].idxmin()]]
-        if first is None or row["loaded_at"].iloc[0] < first["loaded_at"].iloc[0]:
-            first = row
-    if first is not None:
-        state.update((True,))
-        yield first
-
-
 def first_arrivals(orders: DataFrame) -> DataFrame:
     """Each order id once, as it first arrived (earliest loaded_at of the
     micro-batch that first contains it); later repeats are dropped however
-    late they come."""
-    schema = SCHEMAS["shop_order"]
-    return orders.groupBy("order_id").applyInPandasWithState(
-        _keep_first_arrival, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    late they come.
+
+    ``current_timestamp`` is one value per micro-batch, and a replayed batch
+    gets the same again. An order whose rows all carry the present one is new.
+    Write the result in update mode, which passes on only orders of the batch.
+    """
+    columns = orders.columns
+    seen = orders.withColumn("_batch", F.current_timestamp()).groupBy("order_id").agg(
+        F.min_by(F.struct(*columns), "loaded_at").alias("first"), F.min("_batch").alias("earliest"), F.max("_batch").alias("latest")
     )
+    new = seen.where((F.col("earliest") == F.current_timestamp()) & (F.col("latest") == F.current_timestamp()))
+    return new.select("first.*")
 
 
 def is_late(late_after: dt.timedelta = DEFAULT_LATE_AFTER):
@@ -79,6 +69,7 @@ def _run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoi
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = (
         stream.writeStream.foreachBatch(on_batch)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -131,11 +122,13 @@ def daily_sales_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         counted = F.col("create_date").isNotNull() & ~is_late(late_after)
+        batch.persist()  # both tables come from it
         write_batch(batch.where(~counted), late_root, batch_id)
         daily = batch.where(counted).groupBy(F.to_date("create_date").alias("day")).agg(
             F.count("*").alias("orders"), F.sum("total").alias("revenue")
         )
         write_batch(daily, parts_root, batch_id)
+        batch.unpersist()
 
     _run(stream, on_batch, os.path.join(out_dir, "_checkpoint"))
     return daily_sales_table(spark, parts_root)
@@ -169,44 +162,56 @@ def region_sales_stream(
     )
 
 
-# Per-partner state tables, updated in place batch by batch
+# Per-partner state tables, updated batch by batch
 
 
 PARTNER_STATE = "partner_id string, orders bigint, monetary decimal(28,2), priced bigint, last_purchase_date timestamp_ntz"
 
 
+#: Micro-batches after which increments are merged into a whole table again.
+MERGE_EVERY = 20
+
+
+def _merge_partners(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("partner_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("monetary").cast("decimal(28,2)").alias("monetary"),
+        F.sum("priced").alias("priced"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+    )
+
+
+def _stored_partners(spark: SparkSession, state_root: str, batch_id: int) -> DataFrame:
+    """The last whole table up to ``batch_id`` and the increments since."""
+    paths = batch_paths(spark, state_root, batch_id - batch_id % MERGE_EVERY, batch_id)
+    return spark.read.schema(PARTNER_STATE).parquet(*paths)
+
+
 def _upsert_partner_state(spark: SparkSession, state_root: str, batch: DataFrame, batch_id: int) -> None:
-    """Write state version ``batch_id``: the previous version with the
-    partners touched by this batch updated. Untouched partners are copied
-    as they are. A missing previous version is an error: going on without it
-    would drop all earlier history."""
-    delta = batch.groupBy("partner_id").agg(
+    """Write what this batch adds to the partners it touches.
+
+    Readers sum the increments, so a batch costs as much as its own rows.
+    Every ``MERGE_EVERY`` batches the whole table is written again, which
+    bounds what readers have to sum.
+    """
+    state = batch.groupBy("partner_id").agg(
         F.count("*").alias("orders"),
         F.sum("total").cast("decimal(28,2)").alias("monetary"),
         F.count("total").alias("priced"),
         F.max("create_date").alias("last_purchase_date"),
     )
-    if batch_id == 0:
-        merged = delta
-    else:
-        previous = batch_path(spark, state_root, batch_id - 1)
-        if previous is None:
-            raise RuntimeError(f"partner state of batch {batch_id - 1} is missing in {state_root}")
-        both = spark.read.schema(PARTNER_STATE).parquet(previous).unionByName(delta)
-        merged = both.groupBy("partner_id").agg(
-            F.sum("orders").alias("orders"),
-            F.sum("monetary").cast("decimal(28,2)").alias("monetary"),
-            F.sum("priced").alias("priced"),
-            F.max("last_purchase_date").alias("last_purchase_date"),
-        )
-    write_batch(merged, state_root, batch_id)
+    if batch_id > 0:
+        earlier = _stored_partners(spark, state_root, batch_id - 1)
+        if batch_id % MERGE_EVERY == 0:
+            state = _merge_partners(earlier.unionByName(state))
+    write_batch(state, state_root, batch_id)
 
 
 def partner_state_stream(
     spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
     """Maintain the per-partner state table (orders, spend, last purchase)
-    from first arrivals and return its latest version."""
+    from first arrivals and return it as of the last batch."""
     state_root = os.path.join(out_dir, "partner_state")
     stream = first_arrivals(read_stream(spark, source, "shop_order", max_files_per_trigger))
 
@@ -217,7 +222,7 @@ def partner_state_stream(
     latest = last_batch(spark, state_root)
     if latest is None:
         return spark.createDataFrame([], PARTNER_STATE)
-    return spark.read.schema(PARTNER_STATE).parquet(batch_path(spark, state_root, latest))
+    return _merge_partners(_stored_partners(spark, state_root, latest))
 
 
 def customer_spending_stream(
