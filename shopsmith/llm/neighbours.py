@@ -34,7 +34,7 @@ LEAVES = 32
 #: A query opens leaves until they hold this many times the sample, counted over all
 #: trees. Vectors without clusters in 64 dimensions need that for a recall above 0.9.
 SEARCH_SHARE = 1.5
-#: Indexed vectors of a leaf that are ranked in one piece.
+#: Indexed vectors of a leaf, and queries that open it, that meet in one piece.
 CHUNK = 32_768
 
 
@@ -118,8 +118,11 @@ def nearest(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
     Returns ``query_id``, ``rank`` (from 1), ``id`` and ``score``, the exact
     inner product; ties go to the smaller id. Vectors that are null, zero,
     of another length than most, or hold a null or non-finite component take
-    no part. With up to ``k`` candidates all are returned. A leaf full of
-    copies is ranked in chunks, so no task holds a whole leaf.
+    no part. With up to ``k`` candidates all are returned. The vectors of a
+    leaf and the queries that open it meet in blocks of bounded size, so no
+    task holds a whole leaf or all of its queries. An id that several rows
+    share stands for all of them: it comes up once per query, with its best
+    score, and never among its own neighbours.
     """
     usable = materialize_table(_usable(vectors, id_col, vector_col))
     size = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
@@ -152,10 +155,21 @@ def nearest(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
 
     schema = "leaf long, id long, v array<double>"
     held = materialize_table(usable.mapInArrow(route, schema))
-    chunks = held.groupBy("leaf").agg((F.floor(F.count(F.lit(1)) / CHUNK) + 1).cast("long").alias("chunks"))
-    chunked = held.join(chunks, "leaf").withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks"))).drop("chunks")
-    asked = usable.where(is_query(F.col("id"))).mapInArrow(walk, schema).join(chunks, "leaf")
-    asked = asked.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))).drop("chunks")
+    asked = materialize_table(usable.where(is_query(F.col("id"))).mapInArrow(walk, schema))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("leaf").agg((F.floor(F.count(F.lit(1)) / CHUNK) + 1).cast("long").alias(name))
+
+    sizes = blocks(held, "chunks").join(blocks(asked, "turns"), "leaf")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one block of its own side, for every block of the other side."""
+        each = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        block = F.pmod(F.xxhash64("id"), F.col(own))
+        return rows.join(sizes, "leaf").select("leaf", "id", "v", block.alias(own), each.alias(other))
+
+    place = ("leaf", "chunks", "turns")
+    members, queries = dealt(held, "chunks", "turns").groupBy(*place), dealt(asked, "turns", "chunks").groupBy(*place)
 
     def rank(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or members.empty:
@@ -175,7 +189,7 @@ def nearest(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
         out = pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*parts)))))
         return out[out["query_id"] != out["id"]]
 
-    found = asked.groupBy("leaf", "chunk").cogroup(chunked.groupBy("leaf", "chunk")).applyInPandas(rank, "query_id long, id long, score double")
+    found = queries.cogroup(members).applyInPandas(rank, "query_id long, id long, score double")
     found = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from shopsmith.llm import neighbours
 from shopsmith.llm.neighbours import nearest
 
 
@@ -34,3 +35,24 @@ def test_ties_and_vectors_that_take_no_part(spark):
     few = nearest(table(spark, [(1, [1.0, 2.0], "x"), (2, [2.0, 1.0], "x")]), lambda i: i == 1)
     assert [(r.id, r.rank, r.score) for r in few.collect()] == [(2, 1, 4.0)]
     assert nearest(table(spark, []), lambda i: F.lit(True)).count() == 0
+
+
+def test_blocks_of_vectors_and_queries_change_nothing(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=8).astype(np.float32).tolist(), "x") for i in range(400)]
+    rows += [(i, [1.0] * 8, "copy") for i in range(400, 600)]
+
+    def found():
+        return sorted(map(tuple, nearest(table(spark, rows), lambda i: i % 2 == 0).collect()))
+
+    whole = found()
+    monkeypatch.setattr(neighbours, "CHUNK", 30)
+    parts = found()
+    assert [r[:3] for r in parts] == [r[:3] for r in whole] and len(whole) == 300 * 20
+    assert np.allclose([r[3] for r in parts], [r[3] for r in whole], rtol=1e-12)
+
+
+def test_an_id_of_several_rows_comes_up_once(spark):
+    rows = [(1, [1.0, 0.0], "x"), (2, [1.0, 0.0], "x"), (2, [3.0, 0.0], "x"), (3, [2.0, 0.0], "x")]
+    found = nearest(table(spark, rows), lambda i: i == 1).orderBy("rank")
+    assert [(r.id, r.score) for r in found.collect()] == [(2, 3.0), (3, 2.0)]
