@@ -83,3 +83,16 @@ def test_lines_of_unknown_products(spark, small_dir):
     assert rows(got) == sorted(((*r, *names.get(r.product_id, (None, None))) for r in stored), key=repr)
     unknown = read_batches(spark, os.path.join(out, "unknown_products")).collect()
     assert sorted(r.product_id for r in unknown) == sorted(r.product_id for r in stored if r.product_id and r.product_id not in names) != []
+
+
+def test_state_holds_only_what_a_job_uses(spark, small_dir, monkeypatch):
+    held = []
+    monkeypatch.setattr(streams, "_run", lambda stream, on_batch, checkpoint: held.append(set(stream.columns)))
+    monkeypatch.setattr(streams, "read_batches", lambda spark, root: spark.createDataFrame([], "region string, orders long, revenue decimal(28,2)"))
+    monkeypatch.setattr(streams, "last_batch", lambda spark, root: None)
+    for job in (streams.region_sales_stream, streams.customer_spending_stream):
+        job(spark, small_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert held == [
+        {"order_id", "shipping_province_city", "total", "loaded_at"},
+        {"order_id", "partner_id", "create_date", "total", "loaded_at"},
+    ]
