@@ -27,7 +27,8 @@ def _short_candidates(names: DataFrame) -> DataFrame:
     keys = F.array_distinct(F.concat(F.array(F.xxhash64(name)), shortened))
     # A pair may be one short name and one that is up to two characters longer.
     held = names.where(n <= SHORT_NAME + MAX_DISTANCE).select("name", F.explode(keys).alias("key"))
-    return held.toDF("name_a", "key").join(held.toDF("name_b", "key"), "key").where("name_a < name_b").select("name_a", "name_b")
+    # Spark takes the keys for as small as the names and would send them all to every task.
+    return held.toDF("name_a", "key").join(held.toDF("name_b", "key").hint("merge"), "key").where("name_a < name_b").select("name_a", "name_b")
 
 
 def _long_candidates(names: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _long_candidates(names: DataFrame) -> DataFrame:
     after = name.substr(start(j + 1) + longer + 1, length)
     keyed = keyed.select("name", F.xxhash64(length, i, j, before, between, after).alias("key"), ((longer == 0) & (moved == 0)).alias("own"))
     own = keyed.where("own").select("key", F.col("name").alias("shorter"))
-    pairs = own.join(keyed.drop("own"), "key").where("shorter <> name")
+    pairs = own.join(keyed.drop("own").hint("merge"), "key").where("shorter <> name")
     return pairs.select(F.least("shorter", "name").alias("name_a"), F.greatest("shorter", "name").alias("name_b"))
 
 

@@ -4,12 +4,13 @@ import datetime as dt
 import math
 import os
 import random
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopsmith.operators import sales
+from shopsmith.operators import sales, similar_names
 from shopsmith.operators.recommendations import product_recommendations
 from shopsmith.operators.similar_names import similar_partner_names
 from shopsmith.operators.sketches import daily_sales_sketches, sales_between
@@ -149,3 +150,12 @@ def test_recommendations_follow_what_is_bought_together(spark):
     )
     found = product_recommendations(*frames).where(F.col("partner_id").isin("n", "a")).orderBy("rank").collect()
     assert [(r.partner_id, r.product_id) for r in found] == [("n", "cup"), ("n", "sugar"), ("n", "pen"), ("n", "unsold")]
+
+
+def test_keys_of_names_are_not_broadcast(spark):
+    """They are hundreds of times as many as the names, however small these look."""
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "names")
+    spark.createDataFrame([("lan",), ("a long name of more than thirty letters",)], "name string").write.parquet(path)
+    for candidates in (similar_names._short_candidates, similar_names._long_candidates):
+        plan = candidates(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
