@@ -11,6 +11,7 @@ from shopsmith.operators.catalogue import clean_product_catalogue
 from shopsmith.operators.customers import customer_clean
 from shopsmith.plans.pipeline import clean_shop_orders_frame
 from shopsmith.plans.shop import Shop
+from shopsmith.sources.checkpoints import materialize_table
 from shopsmith.sources.tables import current_path, table_path, write_table
 
 COLUMNS = (
@@ -64,25 +65,40 @@ def read_sales_model(spark: SparkSession, out_dir: str, accepted: bool = True) -
 CUBE_DIMENSIONS = ("month", "region", "category", "customer_type")
 
 
+FIGURES = ("lines", "orders", "buyers", "quantity", "revenue")
+
+
+def _distinct_in_cube(cells: DataFrame, key: str, figure: str) -> DataFrame:
+    """Number of different ``key`` values in every cell of the cube.
+
+    All rows of a key meet in one task, which finds the cells that the key
+    belongs to. Only the counts of the cells leave it.
+    """
+    subsets = [[d for i, d in enumerate(CUBE_DIMENSIONS) if n >> i & 1] for n in range(2 ** len(CUBE_DIMENSIONS))]
+    kept = F.array(*(
+        F.struct(F.lit(",".join(s)).alias("grouped_by"), *(F.when(F.lit(d in s), F.col(d)).alias(d) for d in CUBE_DIMENSIONS)) for s in subsets
+    ))
+    of_key = cells.where(F.col(key).isNotNull()).select(key, *CUBE_DIMENSIONS).distinct().repartition(key)
+    held = of_key.select(key, F.inline(kept)).distinct()
+    return held.groupBy("grouped_by", *CUBE_DIMENSIONS).agg(F.count("*").alias(figure))
+
+
 def sales_cube(model: DataFrame) -> DataFrame:
     """Figures for every combination of month, region, category and customer
     type in the sales lines, with all subtotals and the grand total.
 
     ``grouped_by`` names the dimensions of a row, since a dimension can be NULL
-    by itself. Lines are summed per order and category first, so that fewer
-    rows are multiplied for the sixteen groupings.
+    by itself. Sums are made from the finest cells, which are few; orders and
+    buyers can be in several cells and are counted by themselves.
     """
     dated = model.withColumn("month", F.trunc("order_date", "month"))
-    summed = dated.groupBy(*CUBE_DIMENSIONS, "order_id", "partner_id").agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")
-    )
+    summed = materialize_table(dated.groupBy("order_id", "partner_id", *CUBE_DIMENSIONS).agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").cast("decimal(28,2)").alias("revenue")
+    ))
+    sums = [F.sum(c).alias(c) for c in ("lines", "quantity", "revenue")]
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS))
-    figures = summed.cube(*CUBE_DIMENSIONS).agg(
-        grouped_by.alias("grouped_by"),
-        F.sum("lines").alias("lines"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("partner_id").alias("buyers"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
-    )
-    return figures.select("grouped_by", *CUBE_DIMENSIONS, "lines", "orders", "buyers", "quantity", "revenue")
+    figures = summed.groupBy(*CUBE_DIMENSIONS).agg(*sums).cube(*CUBE_DIMENSIONS).agg(grouped_by.alias("grouped_by"), *sums)
+    for key, figure in (("order_id", "orders"), ("partner_id", "buyers")):
+        figures = figures.unionByName(_distinct_in_cube(summed, key, figure), allowMissingColumns=True)
+    figures = figures.groupBy("grouped_by", *CUBE_DIMENSIONS).agg(*(F.sum(c).alias(c) for c in FIGURES))
+    return figures.withColumn("revenue", F.col("revenue").cast("decimal(28,2)")).fillna(0, ["orders", "buyers"]).select("grouped_by", *CUBE_DIMENSIONS, *FIGURES)

@@ -1,8 +1,10 @@
 """Merged partners, official province names, the sales cube, refreshed reports and purchase paths."""
 
+import datetime as dt
 import os
 import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import product as combinations_of
 
 import pytest
@@ -14,7 +16,7 @@ from shopsmith.operators.partner_groups import merge_duplicate_partners, orders_
 from shopsmith.operators.provinces import official_province
 from shopsmith.operators.purchase_paths import category_purchase_paths
 from shopsmith.plans import jobs, pipeline
-from shopsmith.plans.sales_model import sales_model_frame
+from shopsmith.plans.sales_model import sales_cube, sales_model_frame
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.tables import read_current, table_path
 from tests.conftest import data_root
@@ -158,3 +160,26 @@ def test_purchase_paths_match_brute_force(spark, folder):
     expected = {p: (n, pytest.approx(n / len(days)), pytest.approx(n / followed[p[:-1]])) for p, n in followed.items() if len(p) > 1 and 100 * n >= len(days)}
     found = category_purchase_paths(shop.order_lines, shop.orders, shop.product).collect()
     assert len(expected) > 5 and len(found) == len(expected) and {tuple(r.path): tuple(r[1:]) for r in found} == expected
+
+
+def test_cube_counts_orders_and_buyers_without_multiplying_lines(spark):
+    day = dt.date(2024, 1, 5)
+    lines = [
+        ("o1", "p1", day, "North", "Shoes", None, 1, 5),
+        ("o1", "p1", day, "North", "Bags", None, 2, 5),
+        ("o2", "p1", dt.date(2024, 2, 1), "South", "Bags", "consumer", None, 5),
+        ("o3", None, day, None, None, None, 1, None),
+    ]
+    schema = "order_id string, partner_id string, order_date date, region string, category string, customer_type string, quantity int, revenue decimal(18,2)"
+    lines = [(*row[:7], row[7] and Decimal(row[7])) for row in lines]
+    cube = sales_cube(spark.createDataFrame(lines, schema))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "order_id" in line]
+    rows = cube.collect()
+    figures = {(r.grouped_by, r.month, r.region, r.category, r.customer_type): tuple(r)[5:] for r in rows}
+    assert len(figures) == len(rows)
+    assert figures["", None, None, None, None] == (4, 3, 1, 4, 15)
+    assert figures["category", None, None, "Bags", None] == (2, 2, 1, 2, 10)
+    assert figures["customer_type", None, None, None, None] == (3, 2, 1, 4, 10)
+    assert figures["region", None, None, None, None] == (1, 1, 0, 1, None)
+    assert figures["customer_type", None, None, None, "consumer"] == (1, 1, 1, None, 5)
