@@ -96,3 +96,17 @@ def test_state_holds_only_what_a_job_uses(spark, small_dir, monkeypatch):
         {"order_id", "shipping_province_city", "total", "loaded_at"},
         {"order_id", "partner_id", "create_date", "total", "loaded_at"},
     ]
+
+
+def test_state_is_split_by_cores_not_by_shuffle_partitions(spark, small_dir):
+    source, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    read_table(spark, small_dir, "shop_order").write.parquet(os.path.join(source, "orders"))
+    stream = streams.first_arrivals(streams.read_stream(spark, os.path.join(source, "*"), "shop_order"))
+    parts, usual = [], spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "77")
+    try:
+        streams._run(stream, lambda batch, _: parts.append((batch.count() > 0, batch.rdd.getNumPartitions())), checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "77"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert parts[0] == (True, streams.STATES_PER_CORE * spark.sparkContext.defaultParallelism)
