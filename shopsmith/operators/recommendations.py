@@ -38,6 +38,10 @@ def product_recommendations(lines: DataFrame, orders: DataFrame, product: DataFr
     these products and the ``k`` most popular ones that are new to the buyer.
     The latter are the first gaps in the buyer's list of popularity places, so
     no buyer meets the whole catalogue.
+
+    Candidates travel to their buyer as one list per bought product and are
+    spread out there. The lists are the same for all buyers of a product, and
+    the merge join leaves equal ones side by side, where they compress well.
     """
     dated = orders.where(F.col("partner_id").isNotNull() & (F.col("create_date") <= as_of_ts(as_of)))
     sold = lines_with_orders(lines, dated, ["partner_id"]).join(product.select("product_id"), "product_id")
@@ -54,11 +58,19 @@ def product_recommendations(lines: DataFrame, orders: DataFrame, product: DataFr
     owned = bought.join(popular, "product_id").groupBy("partner_id").agg(F.collect_list("place").alias("places"))
     last = F.least(F.size("places") + k, popular.agg(F.count("*")).scalar().cast("int"))
     gaps = F.slice(F.array_except(F.sequence(F.lit(1), last), "places"), 1, k)
-    new = owned.select("partner_id", F.explode(gaps).alias("place")).join(popular, "place").select("partner_id", "product_id", F.lit(0.0).alias("gain"))
-    linked = bought.join(companions(sold, product), "product_id").select("partner_id", F.col("companion").alias("product_id"), "gain")
+    new = owned.select("partner_id", gaps.alias("places")).withColumn("gains", F.transform("places", lambda _: F.lit(0.0)))
+
+    # Without a gain: the bought product itself.
+    own = popular.select("product_id", "place", F.lit(None).cast("double").alias("gain"))
+    linked = companions(sold, product).join(popular.select(F.col("product_id").alias("companion"), "place"), "companion")
+    lists = own.union(linked.select(*own.columns)).groupBy("product_id").agg(F.collect_list(F.struct("place", "gain")).alias("offered"))
+    lists = lists.select("product_id", F.col("offered.place").alias("places"), F.col("offered.gain").alias("gains"))
+    offered = new.union(bought.join(lists.hint("merge"), "product_id").select(*new.columns)).repartition("partner_id")
 
-    gained = new.union(linked).groupBy("partner_id", "product_id").agg(F.sum("gain").alias("gain")).join(bought, ["partner_id", "product_id"], "left_anti")
-    scored = gained.join(owned.select("partner_id", F.size("places").alias("held")), "partner_id").join(popular, "product_id")
+    gained = offered.select("partner_id", F.inline(F.arrays_zip("places", "gains"))).toDF("partner_id", "place", "gain")
+    gained = gained.groupBy("partner_id", "place").agg(F.sum("gain").alias("gain"), F.max(F.col("gain").isNull()).alias("owned"))
+    held = F.count_if("owned").over(Window.partitionBy("partner_id"))
+    scored = gained.withColumn("held", held).where(~F.col("owned")).join(popular, "place")
     scored = scored.withColumn("score", F.col("popularity") + F.col("gain") / F.col("held"))
     best = Window.partitionBy("partner_id").orderBy(F.desc("score"), "place")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("partner_id", "rank", "product_id", "score")

@@ -152,6 +152,15 @@ def test_recommendations_follow_what_is_bought_together(spark):
     assert [(r.partner_id, r.product_id) for r in found] == [("n", "cup"), ("n", "sugar"), ("n", "pen"), ("n", "unsold")]
 
 
+def test_candidates_reach_their_buyer_in_one_shuffle(spark, small_dir):
+    """Not one by one: each bought product brings up to twenty."""
+    plan = jobs.product_recommendations(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [x for x in plan.splitlines() if "Exchange hashpartitioning(partner_id#" in x]
+    assert any("REPARTITION_BY_COL" in x for x in dealt)
+    # Only the purchases themselves, once for each use.
+    assert sum("product_id#" in x for x in dealt) == 2
+
+
 def test_keys_of_names_are_not_broadcast(spark):
     """They are hundreds of times as many as the names, however small these look."""
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "names")
