@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsmith.functions.text import normalize_email, proper_case
-from shopsmith.operators import customers, models, sales
+from shopsmith.operators import customers, dedupe, models, sales
 from shopsmith.plans import jobs, pipeline
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.tables import current_path, read_batches, read_table, table_path, write_batch
@@ -93,3 +93,11 @@ def test_lines_are_shuffled_once_before_they_meet_orders(spark, small_dir, name)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     dealt = [x for x in plan.splitlines() if "Exchange hashpartitioning(order_id#" in x and "quantity#" in x]
     assert not dealt, dealt
+
+
+def test_more_lines_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 10)
+    lines = spark.range(400).selectExpr("if(id < 5, null, string(id div 2)) order_id", "'p' product_id")
+    found = dedupe.dedupe_lines_by_order(lines)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted(int(r.order_id) for r in found.collect()) == list(range(2, 200))
