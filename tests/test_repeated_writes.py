@@ -101,3 +101,11 @@ def test_more_lines_are_compared_by_more_tasks(spark, monkeypatch):
     found = dedupe.dedupe_lines_by_order(lines)
     assert found.rdd.getNumPartitions() == 40
     assert sorted(int(r.order_id) for r in found.collect()) == list(range(2, 200))
+
+
+def test_more_orders_are_compared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 10)
+    orders = spark.range(400).selectExpr("string(id div 2) order_id", "timestamp_ntz '2024-01-01' + make_dt_interval(int(id)) loaded_at")
+    found = dedupe.dedupe_shop_orders(orders)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted((int(r.order_id), r.loaded_at.toordinal() - 738886) for r in found.collect()) == [(i, 2 * i) for i in range(200)]
