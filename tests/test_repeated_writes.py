@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopsmith.functions.text import normalize_email, proper_case
 from shopsmith.operators import customers, dedupe, models, sales
+from shopsmith.operators.purchase_paths import category_purchase_paths
 from shopsmith.plans import jobs, pipeline
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.tables import current_path, read_batches, read_table, table_path, write_batch
@@ -109,3 +110,13 @@ def test_more_orders_are_compared_by_more_tasks(spark, monkeypatch):
     found = dedupe.dedupe_shop_orders(orders)
     assert found.rdd.getNumPartitions() == 40
     assert sorted((int(r.order_id), r.loaded_at.toordinal() - 738886) for r in found.collect()) == [(i, 2 * i) for i in range(200)]
+
+
+def test_more_purchases_are_followed_by_more_tasks(spark, small_dir, monkeypatch):
+    shop = Shop(spark, small_dir)
+    tables = [t.localCheckpoint() for t in (shop.order_lines, shop.orders, shop.product)]
+    usual = sorted(map(tuple, category_purchase_paths(*tables).collect()))
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 20)
+    found = category_purchase_paths(*tables)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == usual != []
