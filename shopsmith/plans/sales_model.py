@@ -9,6 +9,7 @@ from shopsmith.functions.bands import region_of
 from shopsmith.functions.dates import AsOf
 from shopsmith.operators.catalogue import clean_product_catalogue
 from shopsmith.operators.customers import customer_clean
+from shopsmith.operators.dedupe import deal_out
 from shopsmith.plans.pipeline import clean_shop_orders_frame
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.checkpoints import materialize_table
@@ -20,6 +21,18 @@ COLUMNS = (
 )
 
 
+def with_customers(orders: DataFrame, customers: DataFrame, order_count: int) -> DataFrame:
+    """Orders with the columns of their customer, NULL where there is none.
+
+    Guests' orders have no partner and would all meet in one task, so they are
+    dealt out by order id.
+    """
+    guest = F.when(F.col("partner_id").isNull(), F.col("order_id")).otherwise("")
+    dealt = deal_out(orders.withColumn("_guest", guest), order_count, "partner_id", "_guest")
+    # An empty text that Spark doesn't take for a constant, which it would drop from the join's key.
+    return dealt.join(customers.withColumn("_guest", F.expr("left(partner_id, 0)")), ["partner_id", "_guest"], "left").drop("_guest")
+
+
 def sales_model_frame(shop: Shop, as_of: AsOf = None) -> DataFrame:
     """Each distinct line with its order, product and customer, and whether
     it is ``accepted``: both its order and its product are known.
@@ -29,7 +42,7 @@ def sales_model_frame(shop: Shop, as_of: AsOf = None) -> DataFrame:
     """
     clean = customer_clean(shop.info, shop.partner, as_of).select("partner_id", "customer_type", "age_group")
     province = F.col("shipping_province_city")
-    orders = clean_shop_orders_frame(shop.orders, shop.fixes).join(clean, "partner_id", "left")
+    orders = with_customers(clean_shop_orders_frame(shop.orders, shop.fixes), clean, shop.raw("shop_order").count())
     orders = orders.select(
         "order_id",
         "partner_id",

@@ -10,6 +10,7 @@ from shopsmith.functions.text import normalize_email, proper_case
 from shopsmith.operators import customers, dedupe, models, sales
 from shopsmith.operators.purchase_paths import category_purchase_paths
 from shopsmith.plans import jobs, pipeline
+from shopsmith.plans.sales_model import with_customers
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.tables import current_path, read_batches, read_table, table_path, write_batch
 from shopsmith.streaming import orders as streams
@@ -112,6 +113,22 @@ def test_more_orders_are_compared_by_more_tasks(spark, monkeypatch):
     assert sorted((int(r.order_id), r.loaded_at.toordinal() - 738886) for r in found.collect()) == [(i, 2 * i) for i in range(200)]
 
 
+def test_orders_of_guests_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 10)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders = spark.range(200).selectExpr("string(id) order_id", "if(id < 150, null, string(id % 7)) partner_id")
+        customers = spark.range(5).selectExpr("string(id) partner_id", "'B2C' customer_type")
+        found = with_customers(orders, customers, 200).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len({r.task for r in found if r.partner_id is None}) > 10
+    assert sorted((int(r.order_id), r.partner_id, r.customer_type) for r in found) == [
+        (i, None if i < 150 else str(i % 7), "B2C" if i >= 150 and i % 7 < 5 else None) for i in range(200)
+    ]
+
+
 def test_more_purchases_are_followed_by_more_tasks(spark, small_dir, monkeypatch):
     shop = Shop(spark, small_dir)
     tables = [t.localCheckpoint() for t in (shop.order_lines, shop.orders, shop.product)]
