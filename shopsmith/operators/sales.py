@@ -16,6 +16,7 @@ from shopsmith.functions.money import zero_total
 from shopsmith.functions.bands import region_of, spending_band
 from shopsmith.functions.dates import month_start
 from shopsmith.functions.text import category_key
+from shopsmith.operators.dedupe import deal_out
 
 
 
@@ -28,15 +29,17 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame, order_cols: list[str]
     return lines.join(orders.select("order_id", *order_cols), "order_id", "inner")
 
 
-def product_sales(lines: DataFrame, orders: DataFrame, product: DataFrame) -> DataFrame:
+def product_sales(lines: DataFrame, orders: DataFrame, product: DataFrame, line_count: int = 0) -> DataFrame:
     """Quantity and line revenue per product, buyer and shipping province.
 
     Lines are summed to that grain before the catalogue join (product ids are
     unique in the catalogue), so a best seller meets the catalogue as a
-    handful of grouped rows instead of as every line it is on.
+    handful of grouped rows instead of as every line it is on. There are
+    nearly as many groups as lines; ``line_count`` says how many tasks they need.
     """
-    j = lines_with_orders(lines, orders, ["partner_id", "shipping_province_city"])
-    per = j.groupBy("product_id", "partner_id", "shipping_province_city").agg(
+    grain = ["product_id", "partner_id", "shipping_province_city"]
+    j = deal_out(lines_with_orders(lines, orders, ["partner_id", "shipping_province_city"]), line_count, *grain)
+    per = j.groupBy(*grain).agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("total").alias("total_revenue"),
     )

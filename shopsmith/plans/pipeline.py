@@ -152,7 +152,7 @@ def report_frames(shop: Shop, as_of: AsOf = None, age: Column | None = None) ->
         "order_region": address.order_region(shop.clean_orders),
         "customer_monetary": stats.select("partner_id", "monetary"),
         "customer_recency": stats.select("partner_id", "last_purchase_date", "recency_days"),
-        "product_sales": sales.product_sales(shop.order_lines, shop.clean_orders, shop.product),
+        "product_sales": sales.product_sales(shop.order_lines, shop.clean_orders, shop.product, shop.line_count),
     }
 
 

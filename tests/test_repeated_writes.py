@@ -129,6 +129,16 @@ def test_orders_of_guests_are_dealt_out(spark, monkeypatch):
     ]
 
 
+def test_more_sales_are_summed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 10)
+    lines = spark.range(400).selectExpr("string(id) order_id", "'p' product_id", "1 quantity", "cast(2 as decimal(18,2)) total")
+    orders = spark.range(400).selectExpr("string(id) order_id", "string(id div 2) partner_id", "'Hue' shipping_province_city")
+    product = spark.createDataFrame([("p", "shirt")], "product_id string, product_name string")
+    found = sales.product_sales(lines, orders, F.broadcast(product), 400)
+    assert found.rdd.getNumPartitions() == 40
+    assert sorted((int(r.partner_id), r.total_quantity, int(r.total_revenue)) for r in found.collect()) == [(i, 2, 4) for i in range(200)]
+
+
 def test_more_purchases_are_followed_by_more_tasks(spark, small_dir, monkeypatch):
     shop = Shop(spark, small_dir)
     tables = [t.localCheckpoint() for t in (shop.order_lines, shop.orders, shop.product)]
