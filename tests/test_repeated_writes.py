@@ -131,19 +131,22 @@ def test_orders_of_guests_are_dealt_out(spark, monkeypatch):
 
 def test_more_sales_are_summed_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "LINES_PER_TASK", 10)
-    lines = spark.range(400).selectExpr("string(id) order_id", "'p' product_id", "1 quantity", "cast(2 as decimal(18,2)) total")
-    orders = spark.range(400).selectExpr("string(id) order_id", "string(id div 2) partner_id", "'Hue' shipping_province_city")
-    product = spark.createDataFrame([("p", "shirt")], "product_id string, product_name string")
+    lines = spark.range(400).selectExpr("string(id) order_id", "string(id div 2 % 2) product_id", "1 quantity", "cast(2 as decimal(18,2)) total")
+    orders = spark.range(400).selectExpr("string(id) order_id", "string(id div 2) partner_id", "string(id div 2 % 3) shipping_province_city")
+    product = spark.createDataFrame([("0", "shirt"), ("1", "coat")], "product_id string, product_name string")
     found = sales.product_sales(lines, orders, F.broadcast(product), 400)
     assert found.rdd.getNumPartitions() == 40
     assert sorted((int(r.partner_id), r.total_quantity, int(r.total_revenue)) for r in found.collect()) == [(i, 2, 4) for i in range(200)]
 
 
-def test_more_purchases_are_followed_by_more_tasks(spark, small_dir, monkeypatch):
-    shop = Shop(spark, small_dir)
-    tables = [t.localCheckpoint() for t in (shop.order_lines, shop.orders, shop.product)]
-    usual = sorted(map(tuple, category_purchase_paths(*tables).collect()))
-    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 20)
-    found = category_purchase_paths(*tables)
+def test_more_purchases_are_followed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 10)
+    day = "timestamp_ntz '2024-01-01' + make_dt_interval(int(id % 3))"
+    orders = spark.range(90).selectExpr("string(id) order_id", "string(id div 3) partner_id", f"{day} create_date")
+    lines = spark.range(90).selectExpr("string(id) order_id", "string(id % 3) product_id")
+    product = spark.createDataFrame([("0", "a", "coat"), ("1", "b", "shirt"), ("2", "c", "skirt")], "product_id string, product_name string, category string")
+    found = category_purchase_paths(lines, orders, product)
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
-    assert sorted(map(tuple, found.collect())) == usual != []
+    assert sorted((" ".join(r.path).lower(), r.buyers, r.share, r.next_share) for r in found.collect()) == [
+        (path, 30, 1, 1) for path in ("coat shirt", "coat shirt skirt", "coat skirt", "shirt skirt")
+    ]
