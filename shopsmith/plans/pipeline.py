@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopsmith.functions.bands import spending_band
 from shopsmith.functions.dates import AsOf
 from shopsmith.operators import address, corrections, customers, demographics, sales, text_cleaning
+from shopsmith.operators.dedupe import enough_partitions
 from shopsmith.plans.shop import Shop
 from shopsmith.sources.checkpoints import materialize
 from shopsmith.sources.csv_exports import read_csv_exports
@@ -63,8 +64,9 @@ def clean_pipeline(tables: dict[str, DataFrame], as_of: AsOf = None) -> dict[str
 def clean_partner_info(spark: SparkSession, tables_dir: str, out_dir: str, as_of: AsOf = None) -> DataFrame:
     """Clean partner details and write them to ``out_dir/partner_info.parquet``."""
     shop = Shop(spark, tables_dir)
-    frame = clean_partner_info_frame(shop.info, shop.orders, shop.fixes, as_of)
-    return spark.read.parquet(write_table(frame, table_path(out_dir, "partner_info")))
+    with enough_partitions(spark, shop.most_rows):
+        frame = clean_partner_info_frame(shop.info, shop.orders, shop.fixes, as_of)
+        return spark.read.parquet(write_table(frame, table_path(out_dir, "partner_info")))
 
 
 def clean_shop_orders(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -168,8 +170,9 @@ def publish_report_views(spark: SparkSession, tables_dir: str, out_dir: str, as_
     as a view, and return one row per view with its row count."""
     shop = Shop(spark, tables_dir, materialized=True)
     paths = {}
-    for name, df in report_frames(shop, as_of).items():
-        paths[name] = write_table(df, os.path.join(out_dir, "reports", name))
+    with enough_partitions(spark, shop.most_rows):
+        for name, df in report_frames(shop, as_of).items():
+            paths[name] = write_table(df, os.path.join(out_dir, "reports", name))
     register_views(spark, paths)
     out = None
     for name in REPORT_VIEWS:
@@ -183,13 +186,14 @@ def refresh_clean_reports(spark: SparkSession, tables_dir: str, out_dir: str, as
     the seven report tables from them under ``out_dir/reports``; returns the
     folders of the reports. A rerun replaces all nine tables."""
     stored = Shop(spark, tables_dir, materialized=True)
-    details = clean_partner_info_frame(stored.info, stored.orders, stored.fixes, as_of)
-    written = write_tables({"partner_info": details, "shop_order": clean_shop_orders_frame(stored.orders, stored.fixes)}, out_dir)
-    cleaned = Shop(spark, tables_dir)
-    cleaned.info = spark.read.parquet(written["partner_info"])
-    cleaned.orders = cleaned.clean_orders = spark.read.parquet(written["shop_order"])
-    reports = report_frames(cleaned, as_of, F.col("age"))
-    return {name: write_table(df, os.path.join(out_dir, "reports", name)) for name, df in reports.items()}
+    with enough_partitions(spark, stored.most_rows):
+        details = clean_partner_info_frame(stored.info, stored.orders, stored.fixes, as_of)
+        written = write_tables({"partner_info": details, "shop_order": clean_shop_orders_frame(stored.orders, stored.fixes)}, out_dir)
+        cleaned = Shop(spark, tables_dir)
+        cleaned.info = spark.read.parquet(written["partner_info"])
+        cleaned.orders = cleaned.clean_orders = spark.read.parquet(written["shop_order"])
+        reports = report_frames(cleaned, as_of, F.col("age"))
+        return {name: write_table(df, os.path.join(out_dir, "reports", name)) for name, df in reports.items()}
 
 
 def import_csv_exports(spark: SparkSession, paths: list[str], table: str, out_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from shopsmith.operators.purchase_paths import category_purchase_paths
 from shopsmith.plans import jobs, pipeline
 from shopsmith.plans.sales_model import with_customers
 from shopsmith.plans.shop import Shop
-from shopsmith.sources.tables import current_path, read_batches, read_table, table_path, write_batch
+from shopsmith.sources.tables import current_path, read_batches, read_table, table_path, write_batch, write_table
 from shopsmith.streaming import orders as streams
 
 
@@ -150,3 +150,19 @@ def test_more_purchases_are_followed_by_more_tasks(spark, monkeypatch):
     assert sorted((" ".join(r.path).lower(), r.buyers, r.share, r.next_share) for r in found.collect()) == [
         (path, 30, 1, 1) for path in ("coat shirt", "coat shirt skirt", "coat skirt", "shirt skirt")
     ]
+
+
+@pytest.mark.parametrize("name", ["refresh_clean_reports", "publish_report_views", "clean_partner_info"])
+def test_more_partners_are_cleaned_in_more_partitions(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(dedupe, "LINES_PER_TASK", 200)
+    usual, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def write(df, path, **options):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return write_table(df, path, **options)
+
+    monkeypatch.setattr(pipeline, "write_table", write)
+    getattr(jobs, name)(spark, small_dir)
+    lines = read_table(spark, small_dir, "order_detail").count()
+    assert seen and set(seen) == {-(-lines // 200)} != {int(usual)}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
